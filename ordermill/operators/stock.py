@@ -20,6 +20,7 @@ from ordermill.functions import allocation
 from ordermill.functions.schedules import explode_parts, schedule_rows
 from ordermill.operators.catalog import matched_lines
 from ordermill.operators.orders import pending_order_nos
+from ordermill.session import materialize
 
 QTY = "decimal(18,3)"
 # Order numbers per allocation bucket: a hot product's demand is windowed in
@@ -166,8 +167,9 @@ def allocate_demand(demand: DataFrame, pools: DataFrame,
     Returns one row per demand line with ``holds`` (array of
     struct(warehouse, note, lot_id, quantity), in fill order) and ``short``.
     """
-    d = demand.withColumn("_need", F.greatest(F.col("quantity"), F.lit(0)).cast(QTY)) \
-        .withColumn("_did", F.struct("order_no", "line_no"))
+    d = materialize(demand.withColumn("_need", F.greatest(F.col("quantity"), F.lit(0)).cast(QTY))
+                    .withColumn("_did", F.struct("order_no", "line_no")))
+    pools = materialize(pools)
     d = allocation.running_total(d, "product_id", F.floor(F.col("order_no") / orders_per_bucket),
                                  [F.col("order_no"), F.col("line_no")], "_need")
     s = allocation.running_total(pools, "product_id", F.lit(0), [F.col("pool_no")], "free")
@@ -264,7 +266,7 @@ def allocate_length_demand(demand: DataFrame, lots: DataFrame) -> DataFrame:
                      F.col("free").cast(QTY).alias("qty")))
     dem = demand.select("product_id", F.lit(1).alias("kind"), "order_no", "line_no",
                         F.lit(None).cast("bigint").alias("lot_id"), F.col("quantity").cast(QTY).alias("qty"))
-    rows = (coils.unionByName(dem).repartition("product_id")
+    rows = (materialize(coils.unionByName(dem)).repartition("product_id")
             .sortWithinPartitions("product_id", "kind", "order_no", "line_no", "lot_id"))
     min_cut = Decimal(rules.MIN_CUT)
     return rows.mapInPandas(lambda it: _cut_lengths(it, min_cut), _LENGTH_OUT)
@@ -282,8 +284,8 @@ def allocate_lengths(orders: DataFrame, lines: DataFrame, line_attrs: DataFrame,
 def reserve_lines(orders: DataFrame, lines: DataFrame, line_attrs: DataFrame,
                   catalog: DataFrame, lots: DataFrame) -> DataFrame:
     """Route each pending line to length or piece allocation and report its shortfall."""
-    pl = pending_lines(orders, lines, line_attrs, catalog).select(
-        "order_no", "line_no", "product_id", "quantity", "cat_unit")
+    pl = materialize(pending_lines(orders, lines, line_attrs, catalog).select(
+        "order_no", "line_no", "product_id", "quantity", "cat_unit"))
     matched = F.col("product_id").isNotNull()
     metre = F.coalesce(F.col("cat_unit") == rules.METRE_UNIT, F.lit(False))
     lengths = allocate_length_demand(pl.where(matched & metre), lots) \
@@ -335,6 +337,8 @@ def allocate_incoming_demand(demand: DataFrame, supply: DataFrame) -> DataFrame:
     quantity)) and ``residual``: what is still missing, or -1 when no supply
     row matches the part at all.
     """
+    demand = materialize(demand)
+    supply = materialize(supply)
     dsub = demand.withColumn("_need", F.greatest(F.col("quantity"), F.lit(0)).cast(QTY))
     dated = dsub.where(F.col("due_date").isNotNull()).withColumn(
         "_key", F.concat_ws("|", F.col("product_id").cast("string"), F.col("due_date").cast("string")))
@@ -374,8 +378,8 @@ def allocate_incoming_demand(demand: DataFrame, supply: DataFrame) -> DataFrame:
     holds = F.transform(F.coalesce(F.col("_h"), F.array()),
                         lambda x: F.struct(x["lot_id"].alias("lot_id"), x["expected_at"].alias("expected_at"),
                                            x["quantity"].alias("quantity")))
-    return out.drop("_h", "_held", "_mk", "_m1", "_mp", "_m2", "_need") \
-        .withColumn("holds", holds).withColumn("residual", residual)
+    return (out.withColumn("holds", holds).withColumn("residual", residual)
+            .drop("_h", "_held", "_mk", "_m1", "_mp", "_m2", "_need"))
 
 
 def schedule_parts_of_pending(orders: DataFrame, lines: DataFrame, line_attrs: DataFrame,
@@ -412,7 +416,7 @@ def reserve_schedules(orders: DataFrame, lines: DataFrame, line_attrs: DataFrame
     kind is wholly short.  A part with no matching supply at all counts as
     wholly short.
     """
-    parts = schedule_parts_of_pending(orders, lines, line_attrs, catalog)
+    parts = materialize(schedule_parts_of_pending(orders, lines, line_attrs, catalog))
     key = F.struct("order_no", "line_no", "part_no")
     stock_parts = parts.where(F.col("kind") == "stock").withColumn("demand_key", key)
     metre = F.coalesce(F.col("cat_unit") == rules.METRE_UNIT, F.lit(False))

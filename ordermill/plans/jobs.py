@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators import catalog as cat
 from ordermill.operators import orders as ords
-from ordermill.operators import stock
+from ordermill.operators import invoicing, parties, reports, stock
 from ordermill.functions import schedules
 from ordermill.sources.tables import Tables
 
@@ -167,3 +167,219 @@ def explode_schedules(spark: SparkSession, root: str) -> DataFrame:
 
 def schedule_quantities(spark: SparkSession, root: str) -> DataFrame:
     return schedules.schedule_quantities(_t(spark, root).line_attrs)
+
+
+# --- Reports ----------------------------------------------------------------------------
+
+REPORT_START = dt.datetime(2017, 1, 1)
+REPORT_END = dt.datetime(2018, 1, 1)
+
+
+def failed_order_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.failed_order_report(_t(spark, root).audit_log, REPORT_START, REPORT_END)
+
+
+def order_audit_trails(spark: SparkSession, root: str) -> DataFrame:
+    return reports.order_audit_trails(_t(spark, root).audit_log, "partial", REPORT_START, REPORT_END)
+
+
+def withheld_invoice_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.withheld_invoice_report(_t(spark, root).audit_log, REPORT_START, REPORT_END)
+
+
+def billing_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reports.billing_summary(t.shop_orders, t.order_attrs, t.invoices,
+                                   REPORT_START.date(), (REPORT_END - dt.timedelta(days=1)).date())
+
+
+def daily_outcome_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return reports.daily_outcome_funnel(_t(spark, root).shop_orders)
+
+
+def late_loads(spark: SparkSession, root: str) -> DataFrame:
+    return reports.late_loads(_t(spark, root).shop_orders)
+
+
+def buyer_order_history(spark: SparkSession, root: str) -> DataFrame:
+    return reports.buyer_order_history(_t(spark, root).shop_orders)
+
+
+def approx_buyers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_buyers_by_month(_t(spark, root).shop_orders)
+
+
+def approx_line_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_line_amount_quantiles(_t(spark, root).order_lines)
+
+
+def latest_load(spark: SparkSession, root: str) -> dt.datetime:
+    """The latest order load time: the "now" of jobs that look back from today."""
+    from pyspark.sql import functions as F
+    return _t(spark, root).shop_orders.agg(F.max("loaded_at")).first()[0]
+
+
+def recent_orders(spark: SparkSession, root: str) -> DataFrame:
+    return reports.recent_orders(_t(spark, root).shop_orders, latest_load(spark, root))
+
+
+def missing_order_ids(spark: SparkSession, root: str) -> DataFrame:
+    return reports.missing_order_ids(_t(spark, root).shop_orders)
+
+
+def refetch_requests(spark: SparkSession, root: str) -> DataFrame:
+    return reports.refetch_requests(reports.missing_order_ids(_t(spark, root).shop_orders))
+
+
+def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reports.constraint_violations(t.shop_orders, t.web_buyers, t.order_attrs, t.order_lines,
+                                         t.line_attrs)
+
+
+def order_details(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reports.order_details(t.shop_orders, t.order_lines, t.line_attrs, t.order_attrs)
+
+
+def orders_invoiced_twice(spark: SparkSession, root: str) -> DataFrame:
+    return reports.orders_invoiced_twice(_t(spark, root).invoices, DEFAULT_SINCE.date())
+
+
+def last_invoice_per_firm(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reports.last_invoice_per_firm(t.firms, t.invoices)
+
+
+def quick_order_payments(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reports.quick_order_payments(t.invoices, t.order_attrs, DEFAULT_SINCE.date())
+
+
+def invoice_details(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reports.invoice_details(t.invoices, t.contacts)
+
+
+# --- Parties ----------------------------------------------------------------------------
+
+def clean_tax_ids(spark: SparkSession, root: str) -> DataFrame:
+    return parties.clean_tax_ids(_t(spark, root).web_buyers)
+
+
+def normalize_legal_names(spark: SparkSession, root: str) -> DataFrame:
+    return parties.normalize_legal_names(_t(spark, root).firms)
+
+
+def legal_name_drift(spark: SparkSession, root: str) -> DataFrame:
+    return parties.legal_name_drift(_t(spark, root).firms)
+
+
+def vat_exemptions(spark: SparkSession, root: str) -> DataFrame:
+    return parties.vat_exemptions(_t(spark, root).firms)
+
+
+def assign_managers(spark: SparkSession, root: str) -> DataFrame:
+    return parties.assign_managers(_t(spark, root).firms)
+
+
+def duplicate_tax_ids(spark: SparkSession, root: str) -> DataFrame:
+    return parties.duplicate_tax_ids(_t(spark, root).firms, "pair")
+
+
+def dormant_duplicate_firms(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return parties.dormant_duplicate_firms(t.firms, t.invoices)
+
+
+def active_duplicate_firms(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return parties.active_duplicate_firms(t.firms, t.invoices, dt.date(2017, 1, 1))
+
+
+def match_firms(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return parties.match_firms(parties.order_tax_keys(t.shop_orders, t.order_attrs), t.firms, t.invoices)
+
+
+def resolve_firms(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return parties.resolve_firms(t.shop_orders, t.order_attrs, t.firms, t.invoices)
+
+
+def create_firms(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    resolved = parties.resolve_firms(t.shop_orders, t.order_attrs, t.firms, t.invoices)
+    return parties.create_firms(resolved, t.order_attrs, t.firms)
+
+
+def resolve_contacts(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return parties.resolve_contacts(t.shop_orders, t.order_attrs, t.contacts, t.invoices)
+
+
+def personal_buyers(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return parties.personal_buyers(t.shop_orders, t.order_attrs, t.web_buyers)
+
+
+def orders_without_tax_id(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return parties.orders_without_tax_id(t.shop_orders, t.order_attrs, t.web_buyers)
+
+
+def contact_name_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return parties.contact_name_mismatches(t.web_buyers, t.contacts)
+
+
+def buyers_at(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return parties.buyers_at(t.shop_orders, t.web_buyers)
+
+
+def sync_retail_contacts(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return parties.sync_retail_contacts(t.web_buyers, t.shop_orders, t.order_attrs, t.contacts)
+
+
+def maintain_contact_bridge(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return parties.maintain_contact_bridge(t.firms, t.contacts, t.web_buyers)
+
+
+# --- Invoicing ----------------------------------------------------------------------------
+
+def price_lines(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return invoicing.price_lines(t.order_lines, t.line_attrs, t.catalog, t.firms, t.invoices)
+
+
+def dealer_discounts(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return invoicing.dealer_discounts(t.order_lines, t.line_attrs, t.catalog, t.firms, t.invoices)
+
+
+def invoice_totals(spark: SparkSession, root: str) -> DataFrame:
+    return invoicing.invoice_totals(_t(spark, root).invoices)
+
+
+def invoice_counters(spark: SparkSession, root: str) -> DataFrame:
+    return invoicing.invoice_counters(_t(spark, root).invoices, latest_load(spark, root))
+
+
+def assign_invoice_numbers(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return invoicing.assign_invoice_numbers(t.shop_orders, t.invoices, latest_load(spark, root))
+
+
+def format_invoice_fields(spark: SparkSession, root: str) -> DataFrame:
+    return invoicing.format_invoice_fields(_t(spark, root).invoices)
+
+
+def amounts_in_words(spark: SparkSession, root: str) -> DataFrame:
+    return invoicing.amounts_in_words(_t(spark, root).invoices)
+
+
+def quantities_in_words(spark: SparkSession, root: str) -> DataFrame:
+    return invoicing.quantities_in_words(_t(spark, root).order_lines)
