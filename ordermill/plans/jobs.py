@@ -11,11 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.operators import catalog as cat
 from ordermill.operators import orders as ords
 from ordermill.operators import invoicing, parties, reports, stock
 from ordermill.functions import schedules
+from ordermill.plans import ingest
+from ordermill.sources import feed
 from ordermill.sources.tables import Tables
 
 DEFAULT_SINCE = dt.datetime(2016, 1, 1)
@@ -215,7 +218,6 @@ def approx_line_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_load(spark: SparkSession, root: str) -> dt.datetime:
     """The latest order load time: the "now" of jobs that look back from today."""
-    from pyspark.sql import functions as F
     return _t(spark, root).shop_orders.agg(F.max("loaded_at")).first()[0]
 
 
@@ -383,3 +385,66 @@ def amounts_in_words(spark: SparkSession, root: str) -> DataFrame:
 
 def quantities_in_words(spark: SparkSession, root: str) -> DataFrame:
     return invoicing.quantities_in_words(_t(spark, root).order_lines)
+
+
+# --- Feed ---------------------------------------------------------------------------------
+
+def store_root(spark: SparkSession, root: str) -> str:
+    """Where the feed jobs keep their staging batches: under the session's shared
+    checkpoint folder, one folder per source table folder."""
+    import hashlib
+    from ordermill.session import checkpoint_dir
+    tag = hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
+    return f"{checkpoint_dir(spark).rstrip('/')}/ordermill-store-{tag}"
+
+
+def repair_feed(spark: SparkSession, root: str) -> DataFrame:
+    return feed.repair_report(_t(spark, root).feed_files)
+
+
+def parse_feed_documents(spark: SparkSession, root: str) -> DataFrame:
+    return feed.parse_feed_documents(feed.documents(_t(spark, root).feed_files))
+
+
+def extract_buyers(spark: SparkSession, root: str) -> DataFrame:
+    return feed.extract_buyers(feed.documents(_t(spark, root).feed_files))
+
+
+def extract_orders(spark: SparkSession, root: str) -> DataFrame:
+    return feed.extract_orders(feed.documents(_t(spark, root).feed_files))
+
+
+def extract_order_attrs(spark: SparkSession, root: str) -> DataFrame:
+    return feed.extract_order_attrs(feed.documents(_t(spark, root).feed_files))
+
+
+def extract_lines(spark: SparkSession, root: str) -> DataFrame:
+    return feed.extract_lines(feed.documents(_t(spark, root).feed_files))
+
+
+def extract_line_attrs(spark: SparkSession, root: str) -> DataFrame:
+    return feed.extract_line_attrs(feed.documents(_t(spark, root).feed_files))
+
+
+def discover_feed_columns(spark: SparkSession, root: str) -> DataFrame:
+    return feed.discover_feed_columns(_t(spark, root).feed_files)
+
+
+def new_orders(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    winners = ingest.new_orders(feed.documents(t.feed_files), t.shop_orders)
+    return winners.select("order_no", "file_id", "doc_pos", F.col("doc")[feed.VERSION_TAG].alias("version"))
+
+
+def upsert_buyers(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    winners = ingest.new_orders(feed.documents(t.feed_files), t.shop_orders)
+    incoming = feed.extract_buyers(winners).join(
+        winners.select("file_id", "doc_pos", "received_at"), ["file_id", "doc_pos"], "inner")
+    return ingest.upsert_buyers(incoming, t.web_buyers)
+
+
+def ingest_order_feed(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ingest.ingest_order_feed(spark, t.feed_files, t.shop_orders, t.web_buyers,
+                                    store_root(spark, root))
