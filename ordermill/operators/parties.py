@@ -314,12 +314,26 @@ def resolve_contacts(orders: DataFrame, attrs: DataFrame, contacts: DataFrame,
     """
     inv = invoices.where(F.col("order_no").isNotNull())
     firm = inv.groupBy("order_no").agg(F.min_by("firm_id", "invoice_no").alias("firm_id"))
+    o = first_copies(orders).select("order_no", "buyer_id").join(firm, "order_no", "inner")
+    return match_contacts(order_emails_of(o, attrs), contacts, invoices)
+
+
+def order_emails_of(o: DataFrame, attrs: DataFrame) -> DataFrame:
+    """Add the lower-cased reply email (as :func:`orders.order_emails`) to order rows."""
     p = attr_values(attrs, {"contact_email": rules.CONTACT_EMAIL_ATTR,
                             "account_email": rules.ACCOUNT_EMAIL_ATTR,
                             "buyer_email": rules.BUYER_EMAIL_ATTR})
-    o = (first_copies(orders).select("order_no", "buyer_id").join(firm, "order_no", "inner")
-         .join(p, "order_no", "left"))
-    o = with_email(o).select("order_no", "buyer_id", "firm_id", F.lower("email").alias("email"))
+    j = with_email(o.join(p, "order_no", "left"))
+    return j.select(*o.columns, F.lower("email").alias("email"))
+
+
+def match_contacts(o: DataFrame, contacts: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Contact per order row (order_no, buyer_id, firm_id, email).
+
+    By buyer link within the firm first, else by the email contained in the
+    contact's address field; several: the one on the newest invoice with
+    status above 0, else -2; none: -1.
+    """
     c = contacts.select(F.col("contact_id"), F.col("firm_id").alias("_cf"),
                         F.col("buyer_id").alias("_cb"), F.lower("email").alias("_ce"))
     by_buyer = (o.join(c, (F.col("firm_id") == F.col("_cf")) & (F.col("buyer_id") == F.col("_cb")), "inner")

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import catalog as cat
 from ordermill.operators import orders as ords
-from ordermill.operators import invoicing, parties, reports, stock
+from ordermill.operators import invoicing, messages, parties, reports, stock
 from ordermill.functions import schedules
-from ordermill.plans import ingest
+from ordermill.plans import billing, ingest
 from ordermill.sources import feed
 from ordermill.sources.tables import Tables
 
@@ -448,3 +448,82 @@ def ingest_order_feed(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return ingest.ingest_order_feed(spark, t.feed_files, t.shop_orders, t.web_buyers,
                                     store_root(spark, root))
+
+
+# --- Billing --------------------------------------------------------------------------------
+
+def classify_lines(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return billing.classify_lines(t.shop_orders, t.order_lines, t.line_attrs, t.catalog, t.stock_lots).select(
+        "order_no", "line_no", "available", "code", "overwrite", "schedule")
+
+
+def order_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return billing.order_outcomes(t.shop_orders, t.order_attrs, t.order_lines, t.line_attrs, t.web_buyers,
+                                  t.catalog, t.stock_lots, t.firms, t.contacts, t.invoices)
+
+
+def _bill(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return billing.bill_orders(_t(spark, root), latest_load(spark, root))
+
+
+def invoice_headers(spark: SparkSession, root: str) -> DataFrame:
+    return _bill(spark, root)["invoices"]
+
+
+def withheld_invoices(spark: SparkSession, root: str) -> DataFrame:
+    return _bill(spark, root)["withheld"]
+
+
+def invoice_line_drafts(spark: SparkSession, root: str) -> DataFrame:
+    return _bill(spark, root)["invoice_lines"]
+
+
+def billing_audit_log(spark: SparkSession, root: str) -> DataFrame:
+    return _bill(spark, root)["audit"]
+
+
+def choose_seller(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    out = billing.order_outcomes(t.shop_orders, t.order_attrs, t.order_lines, t.line_attrs, t.web_buyers,
+                                 t.catalog, t.stock_lots, t.firms, t.contacts, t.invoices)
+    party = out.where(F.col("route") == "bill").select("order_no", "firm_id")
+    return billing.choose_seller(t.shop_orders, t.order_attrs, t.order_lines, t.line_attrs, t.catalog,
+                                 t.firms, t.invoices, party)
+
+
+def delivery_terms(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return billing.delivery_terms(t.shop_orders, t.order_attrs)
+
+
+def customer_messages(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return messages.customer_messages(t.shop_orders, t.order_attrs, t.invoices)
+
+
+def attachment_manifest(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    d = messages.message_decisions(ords.first_copies(t.shop_orders), t.order_attrs, t.invoices)
+    return messages.attachment_manifest(d).select("invoice_no", "doc")
+
+
+def staff_alerts(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return messages.staff_alerts(t.shop_orders, t.order_lines, t.line_attrs, t.catalog, t.invoices)
+
+
+def bill_pending_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Run billing over all pending orders, store every output table as one committed
+    batch, and return the outcome per order with its new invoice number."""
+    from ordermill.sources import store
+    as_of = latest_load(spark, root)
+    out = billing.bill_orders(_t(spark, root), as_of)
+    target = store_root(spark, root) + "/billing"
+    bid = as_of.strftime("%Y%m%dT%H%M%S")
+    for name, df in out.items():
+        store.write_batch(df, target, name, bid)
+    store.commit(spark, target, bid, list(out))
+    return (out["outcomes"].join(out["invoices"].select("order_no", F.col("invoice_no").alias("new_invoice_no"),
+                                                        "owner", "seller"), "order_no", "left"))
