@@ -378,7 +378,7 @@ FROM o WHERE buyer_id IS NOT NULL GROUP BY buyer_id
 
 RECENT_ORDERS_SQL = """
 SELECT order_no, buyer_id, loaded_at, amount, outcome FROM shop_orders
-WHERE loaded_at >= CAST(CAST(TIMESTAMP '{as_of}' AS DATE) - INTERVAL {days} DAY AS TIMESTAMP)
+WHERE loaded_at >= CAST(CAST((SELECT max(loaded_at) FROM shop_orders) AS DATE) - INTERVAL 2 DAY AS TIMESTAMP)
 """
 
 MISSING_ORDER_IDS_SQL = """

@@ -444,3 +444,41 @@ def bill_orders(t, as_of: dt.datetime) -> dict[str, DataFrame]:
         "messages": decisions, "outbox": messages.outbox(decisions),
         "reservations": reservations, "audit": billing_audit_log(outcomes, classified, as_of),
     }
+
+
+# --- Reference SQL (DuckDB) -----------------------------------------------------------
+
+CLASSIFY_LINES_SQL = """
+WITH pend AS (SELECT order_no FROM shop_orders GROUP BY order_no HAVING bool_and(outcome = 0)),
+c AS (
+  SELECT order_no, item_id, value AS code FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_no, item_id ORDER BY pos, value NULLS LAST) AS rn
+    FROM line_attrs WHERE name = 'СвойствоКорзины#SKU_CODE') WHERE rn = 1),
+t AS (
+  SELECT order_no, item_id, value AS sched FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_no, item_id ORDER BY pos, value NULLS LAST) AS rn
+    FROM line_attrs WHERE name = 'СвойствоКорзины#TIME_QNT') WHERE rn = 1),
+s AS (
+  SELECT l.*,
+    CASE WHEN contains(l.name, ':') THEN
+           CASE WHEN contains(l.name, ': ') THEN trim(regexp_extract(l.name, '^.*: (.*)$', 1)) END
+         ELSE lpad(trim(c.code), 12, '0') END AS sku
+  FROM order_lines l JOIN pend USING (order_no) LEFT JOIN c USING (order_no, item_id)),
+f AS (SELECT product_id, sum(on_hand - reserved) AS free FROM stock_lots
+      WHERE expected_at IS NULL AND quality = 0 AND warehouse IN (2, 5, 14) GROUP BY product_id),
+m AS (
+  SELECT s.order_no, s.line_no, s.quantity, cat.product_id, cat.family_id, cat.stop, t.sched,
+    CASE WHEN cat.product_id IS NOT NULL
+         THEN CAST(coalesce(f.free, 0) + coalesce(cat.buildable, 0) AS DECIMAL(18,3)) END AS available
+  FROM s LEFT JOIN catalog cat ON cat.sku = lpad(s.sku, 12, '0')
+  LEFT JOIN f ON f.product_id = cat.product_id
+  LEFT JOIN t ON t.order_no = s.order_no AND t.item_id = s.item_id)
+SELECT order_no, line_no, available,
+  CAST(CASE WHEN product_id IS NULL THEN 2
+       WHEN quantity <= available THEN CASE WHEN coalesce(family_id = 110021, false) THEN 15 ELSE 1 END
+       WHEN stop IS NOT NULL THEN 11
+       WHEN sched IS NOT NULL THEN 1 ELSE 6 END AS INTEGER) AS code,
+  product_id IS NOT NULL AND NOT (quantity <= available) AND stop IS NOT NULL AS overwrite,
+  CASE WHEN product_id IS NOT NULL AND NOT (quantity <= available) THEN sched END AS schedule
+FROM m
+"""
