@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import catalog as cat
 from ordermill.operators import orders as ords
-from ordermill.operators import invoicing, messages, parties, reports, stock
+from ordermill.operators import documents, invoicing, messages, parties, reports, stock
 from ordermill.functions import schedules
 from ordermill.plans import billing, ingest
 from ordermill.sources import feed
@@ -527,3 +527,65 @@ def bill_pending_orders(spark: SparkSession, root: str) -> DataFrame:
     store.commit(spark, target, bid, list(out))
     return (out["outcomes"].join(out["invoices"].select("order_no", F.col("invoice_no").alias("new_invoice_no"),
                                                         "owner", "seller"), "order_no", "left"))
+
+
+# --- Documents and notices --------------------------------------------------------------
+
+def invoice_documents(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return documents.invoice_documents(t.invoices, t.firms, t.contacts)
+
+
+def order_form_documents(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return documents.order_form_documents(t.invoices, t.firms, t.contacts)
+
+
+def bank_slip_documents(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return documents.bank_slip_documents(t.invoices, t.firms)
+
+
+def invoice_manager_contacts(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return documents.invoice_manager_contacts(t.invoices, t.firms, t.shop_orders)
+
+
+def invoice_creators(spark: SparkSession, root: str) -> DataFrame:
+    return documents.invoice_creators(_t(spark, root).invoices)
+
+
+def notification_latency(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return documents.notification_latency(t.shop_orders, t.invoices)
+
+
+def default_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return documents.default_lead_times(t.shop_orders, t.order_lines)
+
+
+def fiscal_names(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return documents.fiscal_names(t.order_lines, t.line_attrs, t.catalog)
+
+
+def item_status_lists(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return documents.item_status_lists(t.shop_orders, t.order_lines, t.line_attrs, t.catalog, t.stock_lots)
+
+
+def partial_messages(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return documents.partial_messages(t.shop_orders, t.order_attrs, t.order_lines, t.line_attrs, t.invoices)
+
+
+def manager_notifications(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    d = messages.message_decisions(ords.first_copies(t.shop_orders), t.order_attrs, t.invoices)
+    return documents.manager_notifications(t.shop_orders, t.audit_log, t.invoices, d)
+
+
+def top_up_reservations(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return documents.top_up_reservations(t.invoices, t.catalog, t.stock_lots)
