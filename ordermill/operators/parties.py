@@ -609,3 +609,23 @@ SELECT q.order_no, q.firm_id,
   CASE WHEN g.n IS NULL THEN -1 WHEN g.n = 1 THEN g.sole WHEN g.anyl IS NOT NULL THEN g.pick ELSE -2 END AS contact_id
 FROM q LEFT JOIN g USING (order_no)
 """
+
+ASSIGN_MANAGERS_SQL = """
+WITH a AS (
+  SELECT firm_id, statuses,
+    list_sort(list_transform(list_filter(managers, lambda m: coalesce(m.active, false)),
+                             lambda m: {'p': m.priority, 'm': m.manager})) AS act
+  FROM firms),
+d AS (SELECT act[1].m AS first_duty,
+        CASE WHEN list_contains(list_transform(act, lambda x: x.m), 38) THEN 38
+             WHEN list_contains(list_transform(act, lambda x: x.m), 89) THEN 89
+             WHEN list_contains(list_transform(act, lambda x: x.m), 12) THEN 12 END AS duty
+      FROM a WHERE firm_id = -1),
+o AS (SELECT a.firm_id,
+        CASE WHEN coalesce(list_contains(a.statuses, 3), false) AND len(a.act) > 0 THEN a.act[1].m ELSE 41 END AS owner
+      FROM a)
+SELECT o.firm_id, CAST(o.owner AS INTEGER) AS owner,
+  CAST(CASE WHEN o.owner = 41 THEN coalesce(d.first_duty, 41) ELSE o.owner END AS INTEGER) AS acting,
+  CAST(coalesce(d.duty, 41) AS INTEGER) AS duty
+FROM o LEFT JOIN d ON true
+"""

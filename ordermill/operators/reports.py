@@ -279,8 +279,9 @@ def invoice_details(invoices: DataFrame, contacts: DataFrame) -> DataFrame:
 def queue_send_delays(queue: DataFrame, after_id: int = -1) -> DataFrame:
     """Sent queue rows after ``after_id`` with status not -2: delay in whole seconds, longest first."""
     q = queue.where((F.col("id") > after_id) & F.col("sent_at").isNotNull() & (F.col("status") != -2))
-    delay = F.floor((F.unix_micros(F.col("sent_at").cast("timestamp"))
-                     - F.unix_micros(F.col("changed_at").cast("timestamp"))) / 1_000_000)
+    # Whole seconds, truncated toward zero.
+    delay = ((F.unix_micros(F.col("sent_at").cast("timestamp"))
+              - F.unix_micros(F.col("changed_at").cast("timestamp"))) / 1_000_000).cast("bigint")
     return q.select("id", "changed_at", "sent_at", delay.cast("bigint").alias("delay_s")) \
         .orderBy(F.col("delay_s").desc(), "id")
 

@@ -280,15 +280,19 @@ def extract_line_attrs(docs: DataFrame, site: str = rules.SHOP_SITE) -> DataFram
 
 # --- Tags carrying text -------------------------------------------------------------------
 
-_TAGS_OUT = _struct(("file_id", T.LongType()), ("table", _S), ("tag", _S), ("nonempty", T.BooleanType()))
+_TAGS_OUT = _struct(("file_id", T.LongType()), ("doc", T.IntegerType()), ("line", T.IntegerType()),
+                    ("table", _S), ("tag", _S))
 
 
 def _tag_rows(batches):
-    """Per document and per line: each direct child tag and whether its text is non-empty."""
+    """Per document and per line: each direct child tag whose text is non-empty after trimming."""
     import xml.etree.ElementTree as ET
 
     import pandas as pd
 
+    def filled(e) -> bool:
+        return bool((e.text or "").strip())
+
     for pdf in batches:
         out = []
         for fid, text in zip(pdf["file_id"], pdf["text"]):
@@ -296,16 +300,15 @@ def _tag_rows(batches):
                 root = ET.fromstring(text.encode("utf-8"))
             except ET.ParseError:
                 continue
-            for doc in root.iter(DOC_TAG):
-                for child in doc:
-                    out.append((fid, "order", child.tag, bool((child.text or "").strip())))
-                for good in doc.iter(GOOD_TAG):
+            for d, doc in enumerate(root.iter(DOC_TAG)):
+                out.extend((fid, d, -1, "order", c.tag) for c in doc if filled(c))
+                for n, good in enumerate(doc.iter(GOOD_TAG)):
                     for child in good:
-                        out.append((fid, "line", child.tag, bool((child.text or "").strip())))
+                        if filled(child):
+                            out.append((fid, d, n, "line", child.tag))
                         if child.tag == UNIT_TAG:
-                            for sub in child:
-                                out.append((fid, "line", sub.tag, bool((sub.text or "").strip())))
-        yield pd.DataFrame(out, columns=["file_id", "table", "tag", "nonempty"])
+                            out.extend((fid, d, n, "line", s.tag) for s in child if filled(s))
+        yield pd.DataFrame(out, columns=["file_id", "doc", "line", "table", "tag"])
 
 
 def discover_feed_columns(files: DataFrame) -> DataFrame:
@@ -317,5 +320,6 @@ def discover_feed_columns(files: DataFrame) -> DataFrame:
     """
     p = parse(repair(files)).where("parseable").select("file_id", "text")
     tags = p.mapInPandas(_tag_rows, _TAGS_OUT)
-    return (tags.groupBy("table", "tag").agg(F.count_if("nonempty").alias("docs"))
-            .where(F.col("docs") > 0))
+    # A tag counts once per document (header) or per line, however often it repeats there.
+    return (tags.groupBy("table", "tag")
+            .agg(F.count_distinct("file_id", "doc", "line").alias("docs")))
