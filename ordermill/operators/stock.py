@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 
 from ordermill import rules
 from ordermill.functions import allocation
-from ordermill.functions.schedules import explode_parts, schedule_rows
-from ordermill.operators.catalog import matched_lines
+from ordermill.functions.schedules import explode_parts
+from ordermill.operators.catalog import first_line_attr, matched_lines
 from ordermill.operators.orders import pending_order_nos
 from ordermill.session import materialize
 
@@ -284,8 +284,13 @@ def allocate_lengths(orders: DataFrame, lines: DataFrame, line_attrs: DataFrame,
 def reserve_lines(orders: DataFrame, lines: DataFrame, line_attrs: DataFrame,
                   catalog: DataFrame, lots: DataFrame) -> DataFrame:
     """Route each pending line to length or piece allocation and report its shortfall."""
-    pl = materialize(pending_lines(orders, lines, line_attrs, catalog).select(
-        "order_no", "line_no", "product_id", "quantity", "cat_unit"))
+    return reserve_matched(pending_lines(orders, lines, line_attrs, catalog), lots)
+
+
+def reserve_matched(pending: DataFrame, lots: DataFrame) -> DataFrame:
+    """:func:`reserve_lines` over already matched pending lines
+    (order_no, line_no, product_id, quantity, cat_unit)."""
+    pl = materialize(pending.select("order_no", "line_no", "product_id", "quantity", "cat_unit"))
     matched = F.col("product_id").isNotNull()
     metre = F.coalesce(F.col("cat_unit") == rules.METRE_UNIT, F.lit(False))
     lengths = allocate_length_demand(pl.where(matched & metre), lots) \
@@ -386,8 +391,7 @@ def schedule_parts_of_pending(orders: DataFrame, lines: DataFrame, line_attrs: D
                               catalog: DataFrame) -> DataFrame:
     """Schedule parts of pending matched lines: order_no, line_no, product_id, part_no, kind, due_date, qty."""
     pl = pending_lines(orders, lines, line_attrs, catalog).where(F.col("product_id").isNotNull())
-    sched = (schedule_rows(line_attrs).groupBy("order_no", "item_id")
-             .agg(F.min_by("schedule", "pos").alias("schedule")))
+    sched = first_line_attr(line_attrs, rules.TIME_QNT_ATTR, "schedule")
     j = pl.select("order_no", "line_no", "item_id", "product_id", "cat_unit").join(
         sched, ["order_no", "item_id"], "inner")
     return explode_parts(j).select("order_no", "line_no", "item_id", "product_id", "cat_unit",

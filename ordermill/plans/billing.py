@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ordermill import rules
 from ordermill.functions.numbering import number_rows
-from ordermill.functions.schedules import explode_parts, schedule_rows
+from ordermill.functions.schedules import schedule_part_count, schedule_total
 from ordermill.operators import invoicing, messages, parties, stock
 from ordermill.operators.catalog import first_line_attr
 from ordermill.operators.orders import (attr_values, first_copies, pending_order_nos,
@@ -179,16 +179,11 @@ def second_pass_events(orders: DataFrame, lines: DataFrame, line_attrs: DataFram
     13; a line in stock at classification that the allocation leaves short
     sets 7.
     """
-    sched = (explode_parts(schedule_rows(line_attrs)).groupBy("order_no", "item_id", "pos")
-             .agg(F.count(F.lit(1)).alias("_parts"), F.sum("qty").alias("_sum")))
-    sched = sched.groupBy("order_no", "item_id").agg(F.min_by(F.struct("_parts", "_sum"), "pos").alias("_s"))
-    c = classified.join(sched, ["order_no", "item_id"], "left")
-    res = stock.reserve_lines(orders, lines, line_attrs, catalog, lots).select(
-        "order_no", "line_no", F.col("short").alias("_short"))
-    c = c.join(res, ["order_no", "line_no"], "left")
+    res = stock.reserve_matched(classified, lots).select("order_no", "line_no", F.col("short").alias("_short"))
+    c = classified.join(res, ["order_no", "line_no"], "left")
     in_stock = F.col("code").isin(CODE_COMPLETE, CODE_SLOW) & F.col("schedule").isNull()
-    split = F.col("schedule").isNotNull() & (F.col("_s._parts") > 1)
-    mismatch = F.col("schedule").isNotNull() & (F.col("_s._sum") != F.col("quantity"))
+    split = F.col("schedule").isNotNull() & (schedule_part_count(F.col("schedule")) > 1)
+    mismatch = F.col("schedule").isNotNull() & (schedule_total(F.col("schedule")) != F.col("quantity"))
     failed = in_stock & (F.coalesce("_short", F.lit(0)) > 0)
     ev = F.filter(F.array(
         F.when(split, F.struct(F.col("line_no"), F.lit(1).alias("step"), F.lit(CODE_SPLIT).alias("code"),
