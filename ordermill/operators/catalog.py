@@ -154,7 +154,7 @@ def apply_catalog_updates(catalog: DataFrame, updates: DataFrame) -> tuple[DataF
     return report, updated, j.where(rejected).select("sku", "new_price", "version")
 
 
-# --- Reference SQL (DuckDB) ---------------------------------------------------
+# --- Check SQL (DuckDB) ---------------------------------------------------
 
 LINE_SKUS_SQL = """
 WITH c AS (

@@ -183,7 +183,7 @@ def quantities_in_words(lines: DataFrame) -> DataFrame:
     return lines.select("order_no", "line_no", "unit_code", "quantity", words.alias("words"))
 
 
-# --- Reference SQL (DuckDB) ----------------------------------------------------------
+# --- Check SQL (DuckDB) ----------------------------------------------------------
 
 INVOICE_TOTALS_SQL = """
 WITH l AS (SELECT invoice_no, vat_rate, coalesce(len(lines), 0) AS n,

@@ -218,7 +218,7 @@ def reconcile_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
                     (F.col("amount") == total).alias("equal"))
 
 
-# --- Reference SQL (DuckDB) for the jobs above -------------------------------
+# --- Check SQL (DuckDB) for the jobs above -------------------------------
 
 FIRST_COPY_CTE = """
 o AS (

@@ -295,7 +295,7 @@ def stale_queue_count(queue: DataFrame, as_of) -> DataFrame:
     return q.agg(F.count(F.lit(1)).alias("n"))
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------------------
+# --- Check SQL (DuckDB) ------------------------------------------------------------
 
 _FIRST = """
 o AS (

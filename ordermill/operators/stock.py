@@ -459,7 +459,7 @@ def reserve_schedules(orders: DataFrame, lines: DataFrame, line_attrs: DataFrame
                      lambda x: x["reason"]), "/").alias("reasons")))
 
 
-# --- Reference SQL (DuckDB) ----------------------------------------------------------
+# --- Check SQL (DuckDB) ----------------------------------------------------------
 
 STOCK_ON_HAND_SQL = """
 SELECT product_id, warehouse, quality, note,

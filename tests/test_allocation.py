@@ -1,4 +1,4 @@
-"""Allocation against a sequential reference model, on small rows built here."""
+"""Allocation against a sequential model, on small rows built here."""
 
 from __future__ import annotations
 
