@@ -148,3 +148,34 @@ def test_schedule_totals_match_python(spark, medium):
     got = {(r.order_no, r.item_id, r.pos): (r.total, r.from_stock)
            for r in jobs.schedule_quantities(spark, medium).collect()}
     assert got == want
+
+
+def _python_repair(payload: bytes, encoding: str) -> str:
+    import re
+    text = payload.decode("cp1251" if encoding.lower().strip() in ("windows-1251", "cp1251") else "utf-8")
+    out = []
+    for line in text.split("\n"):
+        line = re.sub(r"^\s+", "", line)
+        if re.search(r"&(?!(amp|lt|gt|quot|apos);)", line):
+            line = re.sub(r"&[^\W\d_]+", "", line)
+        out.append(line)
+    fixed = "\n".join(out)
+    return re.sub(r"""(<\?xml[^>]*?encoding\s*=\s*["'])[^"']*(["'])""", r"\1UTF-8\2", fixed)
+
+
+def test_repair_matches_python(spark, data_dir):
+    import os
+    d = os.path.join(data_dir, "sf0.1")
+    files = Tables(spark, d).feed_files
+    want = {}
+    for r in files.select("file_id", "encoding", "payload").collect():
+        text = _python_repair(bytes(r.payload), r.encoding)
+        try:
+            ET.fromstring(text.encode("utf-8"))
+            ok = True
+        except ET.ParseError:
+            ok = False
+        want[r.file_id] = (text, ok)
+    got = {r.file_id: (r.text, r.parseable) for r in feed.repair_report(files).collect()}
+    assert {k: v[1] for k, v in got.items()} == {k: v[1] for k, v in want.items()}
+    assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in want.items()}
