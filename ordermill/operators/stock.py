@@ -287,41 +287,51 @@ def reserve_lines(orders: DataFrame, lines: DataFrame, line_attrs: DataFrame,
     return reserve_matched(pending_lines(orders, lines, line_attrs, catalog), lots)
 
 
-def reserve_matched(pending: DataFrame, lots: DataFrame) -> DataFrame:
-    """:func:`reserve_lines` over already matched pending lines
-    (order_no, line_no, product_id, quantity, cat_unit)."""
-    pl = materialize(pending.select("order_no", "line_no", "product_id", "quantity", "cat_unit"))
-    matched = F.col("product_id").isNotNull()
-    metre = F.coalesce(F.col("cat_unit") == rules.METRE_UNIT, F.lit(False))
-    lengths = allocate_length_demand(pl.where(matched & metre), lots) \
-        .select("order_no", "line_no", "short", F.lit("length").alias("method"))
-    pieces = allocate_demand(pl.where(matched & ~metre), piece_pools(lots)) \
-        .select("order_no", "line_no", "short", F.lit("piece").alias("method"))
-    none = pl.where(~matched).select("order_no", "line_no", F.lit(0).cast(QTY).alias("short"),
-                                     F.lit("none").alias("method"))
-    return lengths.unionByName(pieces).unionByName(none).select("order_no", "line_no", "method", "short")
-
+def allocate_matched(pending: DataFrame, lots: DataFrame) -> DataFrame:
+    """Allocate matched pending lines (order_no, line_no, product_id, quantity, cat_unit):
+    metre products from coils, others from warehouse 2 and 5 pools.
 
-def reservation_rows(orders: DataFrame, lines: DataFrame, line_attrs: DataFrame,
-                     catalog: DataFrame, lots: DataFrame, as_of) -> DataFrame:
-    """Reservation rows for pending lines: one per hold, expiring after the hold period."""
-    pl = pending_lines(orders, lines, line_attrs, catalog).select(
-        "order_no", "line_no", "product_id", "quantity", "cat_unit")
+    One row per line with ``method`` (length, piece or none), ``holds`` as
+    array of struct(warehouse, note, lot_id, quantity) and ``short``.  The
+    result is materialized, since reports and reservation rows both read it.
+    """
+    pl = materialize(pending.select("order_no", "line_no", "product_id", "quantity", "cat_unit"))
     matched = F.col("product_id").isNotNull()
     metre = F.coalesce(F.col("cat_unit") == rules.METRE_UNIT, F.lit(False))
+    hold = "array<struct<warehouse:int,note:string,lot_id:bigint,quantity:decimal(18,3)>>"
     lengths = allocate_length_demand(pl.where(matched & metre), lots).select(
-        "order_no", "line_no", "product_id", F.explode("holds").alias("h")).select(
-        "order_no", "line_no", "product_id", F.lit(None).cast("int").alias("warehouse"),
-        F.lit(None).cast("string").alias("note"), "h.lot_id", "h.quantity")
+        "order_no", "line_no", "product_id", F.lit("length").alias("method"),
+        F.transform("holds", lambda h: F.struct(F.lit(None).cast("int").alias("warehouse"),
+                                                F.lit(None).cast("string").alias("note"),
+                                                h["lot_id"].alias("lot_id"), h["quantity"].alias("quantity")))
+        .alias("holds"), "short")
     pieces = allocate_demand(pl.where(matched & ~metre), piece_pools(lots)).select(
-        "order_no", "line_no", "product_id", F.explode("holds").alias("h")).select(
-        "order_no", "line_no", "product_id", "h.warehouse", "h.note", "h.lot_id", "h.quantity")
+        "order_no", "line_no", "product_id", F.lit("piece").alias("method"), "holds", "short")
+    none = pl.where(~matched).select("order_no", "line_no", "product_id", F.lit("none").alias("method"),
+                                     F.array().cast(hold).alias("holds"), F.lit(0).cast(QTY).alias("short"))
+    return materialize(lengths.unionByName(pieces).unionByName(none))
+
+
+def reserve_matched(pending: DataFrame, lots: DataFrame) -> DataFrame:
+    """:func:`reserve_lines` over already matched pending lines."""
+    return allocate_matched(pending, lots).select("order_no", "line_no", "method", "short")
+
+
+def reservation_rows_of(allocated: DataFrame, as_of) -> DataFrame:
+    """Reservation rows from allocated lines: one per hold, expiring after the hold period."""
     created = F.lit(as_of).cast("timestamp_ntz")
-    return (lengths.unionByName(pieces)
+    return (allocated.select("order_no", "line_no", "product_id", F.explode("holds").alias("h"))
+            .select("order_no", "line_no", "product_id", "h.warehouse", "h.note", "h.lot_id", "h.quantity")
             .withColumn("created_at", created)
             .withColumn("expires_at", created + F.expr(f"INTERVAL {rules.HOLD_DAYS} DAYS")))
 
 
+def reservation_rows(orders: DataFrame, lines: DataFrame, line_attrs: DataFrame,
+                     catalog: DataFrame, lots: DataFrame, as_of) -> DataFrame:
+    """Reservation rows for pending lines: one per hold, expiring after the hold period."""
+    return reservation_rows_of(allocate_matched(pending_lines(orders, lines, line_attrs, catalog), lots), as_of)
+
+
 # --- Incoming supply ---------------------------------------------------------------
 
 

@@ -122,7 +122,8 @@ def pending_parties(orders: DataFrame, attrs: DataFrame, firms: DataFrame, conta
 
 def order_outcomes(orders: DataFrame, attrs: DataFrame, lines: DataFrame, line_attrs: DataFrame,
                    buyers: DataFrame, catalog: DataFrame, lots: DataFrame, firms: DataFrame,
-                   contacts: DataFrame, invoices: DataFrame) -> DataFrame:
+                   contacts: DataFrame, invoices: DataFrame, classified: DataFrame | None = None,
+                   allocated: DataFrame | None = None) -> DataFrame:
     """Final billing outcome per unprocessed order, with the first-pass code kept.
 
     Foreign-site orders get 99 and orders already invoiced keep their invoice
@@ -138,13 +139,16 @@ def order_outcomes(orders: DataFrame, attrs: DataFrame, lines: DataFrame, line_a
     routes = route_orders(orders, attrs, invoices)
     pend = pending_order_nos(orders)
     valid = valid_orders(orders, attrs, buyers).select("order_no", "valid")
-    classified = materialize(classify_lines(orders, lines, line_attrs, catalog, lots))
+    if classified is None:
+        classified = materialize(classify_lines(orders, lines, line_attrs, catalog, lots))
+    if allocated is None:
+        allocated = stock.allocate_matched(classified, lots)
     fp = first_pass(classified)
     totals = reconcile_order_totals(orders, lines).select("order_no", "equal")
     party = pending_parties(orders, attrs, firms, contacts, invoices)
     dealer = firms.select("firm_id", F.coalesce(F.array_contains("statuses", rules.DEALER_STATUS),
                                                 F.lit(False)).alias("dealer"))
-    second = second_pass_events(orders, lines, line_attrs, catalog, lots, classified)
+    second = second_pass_events(classified, allocated)
     j = (routes.join(pend, "order_no", "left_semi").join(valid, "order_no", "left")
          .join(fp, "order_no", "left").join(totals, "order_no", "left")
          .join(party.select("order_no", "firm_id", "contact_id"), "order_no", "left")
@@ -170,8 +174,7 @@ def order_outcomes(orders: DataFrame, attrs: DataFrame, lines: DataFrame, line_a
                     outcome.cast("int").alias("outcome"), "firm_id", "contact_id")
 
 
-def second_pass_events(orders: DataFrame, lines: DataFrame, line_attrs: DataFrame, catalog: DataFrame,
-                       lots: DataFrame, classified: DataFrame) -> DataFrame:
+def second_pass_events(classified: DataFrame, allocated: DataFrame) -> DataFrame:
     """Per order, the sorted second-pass events of its lines.
 
     A short line delivered in several schedule parts is a split delivery
@@ -179,7 +182,7 @@ def second_pass_events(orders: DataFrame, lines: DataFrame, line_attrs: DataFram
     13; a line in stock at classification that the allocation leaves short
     sets 7.
     """
-    res = stock.reserve_matched(classified, lots).select("order_no", "line_no", F.col("short").alias("_short"))
+    res = allocated.select("order_no", "line_no", F.col("short").alias("_short"))
     c = classified.join(res, ["order_no", "line_no"], "left")
     in_stock = F.col("code").isin(CODE_COMPLETE, CODE_SLOW) & F.col("schedule").isNull()
     split = F.col("schedule").isNotNull() & (schedule_part_count(F.col("schedule")) > 1)
@@ -415,11 +418,12 @@ def bill_orders(t, as_of: dt.datetime) -> dict[str, DataFrame]:
     lines, reservations, withheld invoices, customer outbox, audit rows.  A
     bad order gets an error outcome and does not stop the rest.
     """
-    outcomes = materialize(order_outcomes(t.shop_orders, t.order_attrs, t.order_lines, t.line_attrs,
-                                          t.web_buyers, t.catalog, t.stock_lots, t.firms, t.contacts,
-                                          t.invoices))
     classified = materialize(classify_lines(t.shop_orders, t.order_lines, t.line_attrs, t.catalog,
                                             t.stock_lots))
+    allocated = stock.allocate_matched(classified, t.stock_lots)
+    outcomes = materialize(order_outcomes(t.shop_orders, t.order_attrs, t.order_lines, t.line_attrs,
+                                          t.web_buyers, t.catalog, t.stock_lots, t.firms, t.contacts,
+                                          t.invoices, classified, allocated))
     party = outcomes.select("order_no", "firm_id", "contact_id")
     headers = materialize(invoice_headers(outcomes, t.shop_orders, t.order_attrs, t.order_lines,
                                           t.line_attrs, t.catalog, t.firms, t.invoices, party,
@@ -432,8 +436,9 @@ def bill_orders(t, as_of: dt.datetime) -> dict[str, DataFrame]:
     fc = first_copies(t.shop_orders).drop("outcome").join(
         outcomes.select("order_no", "outcome"), "order_no", "inner")
     decisions = messages.message_decisions(fc, t.order_attrs, new_inv)
-    reservations = stock.reservation_rows(t.shop_orders, t.order_lines, t.line_attrs, t.catalog,
-                                          t.stock_lots, as_of)
+    # Holds of lines whose order got an invoice; the others are released with the run.
+    reservations = stock.reservation_rows_of(
+        allocated.join(headers.select("order_no", "invoice_no"), "order_no", "inner"), as_of)
     return {
         "outcomes": outcomes, "invoices": headers, "invoice_lines": drafts, "withheld": held,
         "messages": decisions, "outbox": messages.outbox(decisions),
