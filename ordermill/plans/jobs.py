@@ -589,3 +589,11 @@ def manager_notifications(spark: SparkSession, root: str) -> DataFrame:
 def top_up_reservations(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return documents.top_up_reservations(t.invoices, t.catalog, t.stock_lots)
+
+
+def feed_file_report(spark: SparkSession, root: str) -> DataFrame:
+    return feed.feed_file_report(_t(spark, root).feed_files)
+
+
+def repeated_feed_orders(spark: SparkSession, root: str) -> DataFrame:
+    return feed.repeated_feed_orders(feed.documents(_t(spark, root).feed_files))

@@ -323,3 +323,25 @@ def discover_feed_columns(files: DataFrame) -> DataFrame:
     # A tag counts once per document (header) or per line, however often it repeats there.
     return (tags.groupBy("table", "tag")
             .agg(F.count_distinct("file_id", "doc", "line").alias("docs")))
+
+
+def feed_file_report(files: DataFrame) -> DataFrame:
+    """Feed health per site and arrival day: files, files that do not parse even after
+    repair, files without documents, and documents."""
+    p = parse(repair(files))
+    return (p.groupBy("site", F.to_date("received_at").alias("received_date"))
+            .agg(F.count(F.lit(1)).alias("files"), F.count_if(~F.col("parseable")).alias("unparseable"),
+                 F.count_if(F.col("n_docs") == 0).alias("empty"),
+                 F.sum("n_docs").cast("bigint").alias("documents")))
+
+
+def repeated_feed_orders(docs: DataFrame) -> DataFrame:
+    """Orders sent more than once in the feed: copies, distinct versions and amounts, and
+    the first and last arrival; the first copy is the one that is stored."""
+    d = docs.select("file_id", "received_at", text_to_long(_d(NUMBER_TAG)).alias("order_no"),
+                    _d(VERSION_TAG).alias("version"), F.trim(_d(AMOUNT_TAG)).alias("amount"))
+    return (d.where(F.col("order_no").isNotNull()).groupBy("order_no")
+            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("version").alias("versions"),
+                 F.count_distinct("amount").alias("amounts"), F.min("received_at").alias("first_at"),
+                 F.max("received_at").alias("last_at"))
+            .where(F.col("copies") > 1))

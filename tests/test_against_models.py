@@ -179,3 +179,23 @@ def test_repair_matches_python(spark, data_dir):
     got = {r.file_id: (r.text, r.parseable) for r in feed.repair_report(files).collect()}
     assert {k: v[1] for k, v in got.items()} == {k: v[1] for k, v in want.items()}
     assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in want.items()}
+
+
+def test_feed_file_report_matches_python(spark, medium):
+    files = Tables(spark, medium).feed_files
+    want = {}
+    for r in files.select("file_id", "site", "received_at", "encoding", "payload").collect():
+        text = _python_repair(bytes(r.payload), r.encoding)
+        try:
+            ET.fromstring(text.encode("utf-8"))
+            bad = 0
+        except ET.ParseError:
+            bad = 1
+        import re
+        docs = len(re.findall(r"<Документ[\s>/]", text))
+        k = (r.site, r.received_at.date())
+        f, u, e, d = want.get(k, (0, 0, 0, 0))
+        want[k] = (f + 1, u + bad, e + (docs == 0), d + docs)
+    got = {(r.site, r.received_date): (r.files, r.unparseable, r.empty, r.documents)
+           for r in jobs.feed_file_report(spark, medium).collect()}
+    assert got == want
