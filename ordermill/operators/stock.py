@@ -167,11 +167,15 @@ def allocate_demand(demand: DataFrame, pools: DataFrame,
     Returns one row per demand line with ``holds`` (array of
     struct(warehouse, note, lot_id, quantity), in fill order) and ``short``.
     """
+    # Lines are served in (order_no, line_no) order; copies of a line (an order
+    # stored twice) are each served, in (product, quantity) order, and told
+    # apart by an id fixed when the demand is written out.
     d = materialize(demand.withColumn("_need", F.greatest(F.col("quantity"), F.lit(0)).cast(QTY))
-                    .withColumn("_did", F.struct("order_no", "line_no")))
+                    .withColumn("_seq", F.monotonically_increasing_id()))
+    d = d.withColumn("_did", F.struct("order_no", "line_no", "product_id", "quantity", "_seq"))
     pools = materialize(pools)
     d = allocation.running_total(d, "product_id", F.floor(F.col("order_no") / orders_per_bucket),
-                                 [F.col("order_no"), F.col("line_no")], "_need")
+                                 [F.col("_did")], "_need")
     s = allocation.running_total(pools, "product_id", F.lit(0), [F.col("pool_no")], "free")
     pieces = allocation.overlap(d, s, "product_id", "_did", "pool_no")
     pieces = (pieces.groupBy("product_id", "_did", "pool_no").agg(F.sum("quantity").alias("quantity"))
@@ -267,7 +271,7 @@ def allocate_length_demand(demand: DataFrame, lots: DataFrame) -> DataFrame:
     dem = demand.select("product_id", F.lit(1).alias("kind"), "order_no", "line_no",
                         F.lit(None).cast("bigint").alias("lot_id"), F.col("quantity").cast(QTY).alias("qty"))
     rows = (materialize(coils.unionByName(dem)).repartition("product_id")
-            .sortWithinPartitions("product_id", "kind", "order_no", "line_no", "lot_id"))
+            .sortWithinPartitions("product_id", "kind", "order_no", "line_no", "qty", "lot_id"))
     min_cut = Decimal(rules.MIN_CUT)
     return rows.mapInPandas(lambda it: _cut_lengths(it, min_cut), _LENGTH_OUT)
 

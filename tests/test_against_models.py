@@ -6,6 +6,7 @@ from __future__ import annotations
 import xml.etree.ElementTree as ET
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordermill.operators import stock
@@ -27,18 +28,32 @@ def _lots(con):
         WHERE expected_at IS NULL AND quality = 0""").fetchall()
 
 
-def test_piece_allocation_matches_sequential_model(spark, medium):
+def _odd_dir(data_dir):
+    import os
+    return os.path.join(data_dir, "odd") if os.path.isdir(os.path.join(data_dir, "odd")) else \
+        os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
+
+
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_piece_allocation_matches_sequential_model(spark, data_dir, which):
+    import os
+    medium = os.path.join(data_dir, "sf0.01") if which == "sf0.01" else _odd_dir(data_dir)
     con = duck(medium)
-    demand = [r for r in con.execute(_PENDING_MATCHED).fetchall() if r[4] == 796]
+    demand = sorted((r for r in con.execute(_PENDING_MATCHED).fetchall() if r[4] == 796),
+                    key=lambda r: (r[0], r[1], r[2], r[3]))
     pools = {}
     for lot, p, wh, note, free in _lots(con):
         if wh in (2, 5) and free > 0:
             key = (wh, note, None) if wh == 2 else (wh, note, lot)
             pools.setdefault(p, {}).setdefault(key, D(0))
             pools[p][key] += free
-    order = {p: sorted(v, key=lambda k: (k[0], k[1] != "", k[1], -1 if k[2] is None else k[2]))
+    # Fill order: warehouse, then no note (NULL), empty note, other notes, then lot id.
+    order = {p: sorted(v, key=lambda k: (k[0], -1 if k[1] is None else int(k[1] != ""), k[1] or "",
+                                         -1 if k[2] is None else k[2]))
              for p, v in pools.items()}
-    want = {}
+    want = []
     for o, l, p, q, _ in demand:
         need, holds = max(q, D(0)), []
         for key in order.get(p, []):
@@ -47,19 +62,24 @@ def test_piece_allocation_matches_sequential_model(spark, medium):
                 holds.append((key[0], key[1], key[2], take))
                 pools[p][key] -= take
                 need -= take
-        want[(o, l)] = (holds, q - sum((h[3] for h in holds), D(0)))
-    got = {(r.order_no, r.line_no): ([(h.warehouse, h.note, h.lot_id, h.quantity) for h in r.holds], r.short)
-           for r in jobs.allocate_pieces(spark, medium).collect()}
-    assert got == want
+        want.append((o, l, p, tuple(holds), q - sum((h[3] for h in holds), D(0))))
+    got = [(r.order_no, r.line_no, r.product_id,
+            tuple((h.warehouse, h.note, h.lot_id, h.quantity) for h in r.holds), r.short)
+           for r in jobs.allocate_pieces(spark, medium).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
-def test_length_allocation_matches_sequential_model(spark, medium):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_length_allocation_matches_sequential_model(spark, data_dir, which):
+    import os
+    medium = os.path.join(data_dir, "sf0.01") if which == "sf0.01" else _odd_dir(data_dir)
     con = duck(medium)
-    demand = [r for r in con.execute(_PENDING_MATCHED).fetchall() if r[4] == 6]
+    demand = sorted((r for r in con.execute(_PENDING_MATCHED).fetchall() if r[4] == 6),
+                    key=lambda r: (r[0], r[1], r[3]))
     coils = {}
     for lot, p, _, _, free in _lots(con):
         coils.setdefault(p, {})[lot] = free
-    want = {}
+    want = []
     for o, l, p, q, _ in demand:
         c, need, holds = coils.get(p, {}), max(q, D(0)), []
         while need >= 100:
@@ -77,10 +97,10 @@ def test_length_allocation_matches_sequential_model(spark, medium):
                 c[fits[0][1]] -= need
                 holds.append((fits[0][1], need))
                 need = D(0)
-        want[(o, l)] = (holds, need)
-    got = {(r.order_no, r.line_no): ([(h.lot_id, h.quantity) for h in r.holds], r.short)
-           for r in jobs.allocate_lengths(spark, medium).collect()}
-    assert got == want
+        want.append((o, l, tuple(holds), need))
+    got = [(r.order_no, r.line_no, tuple((h.lot_id, h.quantity) for h in r.holds), r.short)
+           for r in jobs.allocate_lengths(spark, medium).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
 def test_feed_extraction_matches_element_tree(spark, medium):
