@@ -345,3 +345,40 @@ def repeated_feed_orders(docs: DataFrame) -> DataFrame:
                  F.count_distinct("amount").alias("amounts"), F.min("received_at").alias("first_at"),
                  F.max("received_at").alias("last_at"))
             .where(F.col("copies") > 1))
+
+
+# --- Landed files --------------------------------------------------------------------------
+
+# The encoding named in an XML declaration, read from the first bytes (ASCII-compatible).
+_DECLARED = r"""(?i)<\?xml[^>]*encoding\s*=\s*["']([^"']+)["']"""
+
+
+def read_landed_files(spark, path: str, site: str | None = None) -> DataFrame:
+    """Feed files as landed on storage, in the feed-file shape.
+
+    Files are read whole with the ``binaryFile`` source (one row per file, in
+    parallel); the encoding comes from the XML declaration (UTF-8 when there
+    is none), the arrival time is the file's modification time, and the site
+    is the folder above the file unless given.  ``file_id`` is a stable hash
+    of the path, so a file read again keeps its id.
+    """
+    raw = spark.read.format("binaryFile").load(path)
+    head = F.decode(F.substring("content", 1, 200), "ISO-8859-1")
+    enc = F.lower(F.regexp_extract(head, _DECLARED, 1))
+    folder = F.element_at(F.split("path", "/"), -2)
+    return raw.select(
+        F.abs(F.xxhash64("path")).alias("file_id"),
+        (F.lit(site) if site else folder).alias("site"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        F.when(enc.isin("windows-1251", "cp1251"), F.lit("windows-1251")).otherwise(F.lit("utf-8")).alias("encoding"),
+        F.col("content").alias("payload"))
+
+
+def read_order_feed(spark, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """Clean feed files read directly as XML: one nested row per ``Документ``.
+
+    For files known to be well-formed; dirty files go through
+    :func:`read_landed_files` and :func:`documents`, which repair them first.
+    """
+    return (spark.read.format("xml").option("rowTag", DOC_TAG).option("encoding", encoding)
+            .option("ignoreSurroundingSpaces", "false").schema(DOCUMENT_SCHEMA).load(path))
