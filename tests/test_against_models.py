@@ -219,3 +219,109 @@ def test_feed_file_report_matches_python(spark, medium):
     got = {(r.site, r.received_date): (r.files, r.unparseable, r.empty, r.documents)
            for r in jobs.feed_file_report(spark, medium).collect()}
     assert got == want
+
+
+def _py_docs(spark, d):
+    """(file_id, doc_pos, element) for every document of parseable repaired files."""
+    files = Tables(spark, d).feed_files
+    out = []
+    for r in feed.repair_report(files).where("parseable").select("file_id", "text").collect():
+        root = ET.fromstring(r.text.encode("utf-8"))
+        for pos, doc in enumerate(root.findall(feed.DOC_TAG), start=1):
+            out.append((r.file_id, pos, doc))
+    return out
+
+
+def _int(t):
+    import re
+    return int(t.strip()) if t is not None and re.fullmatch(r"[+-]?[0-9]+", t.strip()) else None
+
+
+def _dec(t, scale):
+    from decimal import InvalidOperation
+    if t is None:
+        return None
+    try:
+        v = D(t.strip())
+    except InvalidOperation:
+        return None
+    return v.quantize(D(1).scaleb(-scale)) if v.is_finite() else None
+
+
+def test_flattening_matches_element_tree(spark, medium):
+    docs = _py_docs(spark, medium)
+    want_buyers, want_attrs, want_lines, want_lattrs = set(), set(), set(), set()
+    for fid, pos, doc in docs:
+        num = _int(doc.findtext(feed.NUMBER_TAG))
+        party = doc.find(f"{feed.PARTIES_TAG}/{feed.PARTY_TAG}")
+        cp = party.findtext(feed.ID_TAG) if party is not None else None
+        parts = (cp or "").split("#")
+        def part(i, parts=parts):
+            return parts[i] if i < len(parts) else ""
+        inn = (party.findtext(feed.INN_TAG) if party is not None else None) or ""
+        kpp = (party.findtext(feed.KPP_TAG) if party is not None else None) or ""
+        want_buyers.add((fid, pos, _int(part(0)), part(1), part(2).strip(), inn, kpp, "OrderUser" in part(1)))
+        pairs = doc.findall(f"{feed.ATTRS_TAG}/{feed.ATTR_TAG}")
+        site = False
+        for i, p in enumerate(pairs, start=1):
+            v = p.findtext(feed.ATTR_VALUE_TAG)
+            v = v.replace("\r\n", "/").replace("\n", "/") if v is not None else None
+            want_attrs.add((fid, pos, num, i, p.findtext(feed.ATTR_NAME_TAG), v or None))
+            site = site or (p.findtext(feed.ATTR_NAME_TAG) == "Сайт" and p.findtext(feed.ATTR_VALUE_TAG) == "ar")
+        if not site:
+            continue
+        for n, g in enumerate(doc.findall(f"{feed.GOODS_TAG}/{feed.GOOD_TAG}"), start=1):
+            item = g.findtext(feed.ID_TAG) or "NO_ID"
+            want_lines.add((fid, pos, num, n, item, _int(g.findtext(feed.CATALOG_ID_TAG)),
+                            g.findtext(feed.NAME_TAG), _int(g.findtext(f"{feed.UNIT_TAG}/{feed.UNIT_CODE_TAG}")),
+                            g.findtext(f"{feed.UNIT_TAG}/{feed.UNIT_NAME_TAG}"),
+                            _dec(g.findtext(feed.FACTOR_TAG), 3), _dec(g.findtext(feed.PRICE_TAG), 4),
+                            _dec(g.findtext(feed.QTY_TAG), 3), _dec(g.findtext(feed.AMOUNT_TAG), 4)))
+            for k, p in enumerate(g.findall(f"{feed.ATTRS_TAG}/{feed.ATTR_TAG}"), start=1):
+                v = p.findtext(feed.ATTR_VALUE_TAG)
+                if v is not None:
+                    v = v.replace("\r\n", "/").replace("\n", "/").replace("&nbsp;", " ")
+                want_lattrs.add((fid, pos, num, n, item, k, p.findtext(feed.ATTR_NAME_TAG), v or None))
+    assert {tuple(r) for r in jobs.extract_buyers(spark, medium).collect()} == want_buyers
+    assert {tuple(r) for r in jobs.extract_order_attrs(spark, medium).collect()} == want_attrs
+    assert {tuple(r) for r in jobs.extract_lines(spark, medium).collect()} == want_lines
+    assert {tuple(r) for r in jobs.extract_line_attrs(spark, medium).collect()} == want_lattrs
+
+
+def test_new_orders_and_buyer_merge_match_python(spark, medium):
+    t = Tables(spark, medium)
+    arrival = {r.file_id: r.received_at for r in t.feed_files.select("file_id", "received_at").collect()}
+    stored = {r.order_no for r in t.shop_orders.select("order_no").collect()}
+    first = {}
+    for fid, pos, doc in sorted(_py_docs(spark, medium), key=lambda x: (arrival[x[0]], x[0], x[1])):
+        num = _int(doc.findtext(feed.NUMBER_TAG))
+        if num is None or num in stored or num in first:
+            continue
+        first[num] = (fid, pos, doc)
+    want = {(n, f, p, d.findtext(feed.VERSION_TAG)) for n, (f, p, d) in first.items()}
+    assert {tuple(r) for r in jobs.new_orders(spark, medium).collect()} == want
+    # Buyer merge: last incoming copy per buyer wins; known buyers keep their login.
+    latest = {}
+    for r in sorted(t.web_buyers.collect(), key=lambda r: (r.loaded_at, r.login or "", r.name or "")):
+        cur = latest.get(r.buyer_id)
+        if cur is None or r.loaded_at > cur.loaded_at:
+            latest[r.buyer_id] = r
+    incoming = {}
+    for n, (f, p, d) in sorted(first.items(), key=lambda kv: (arrival[kv[1][0]], kv[1][0], kv[1][1])):
+        party = d.find(f"{feed.PARTIES_TAG}/{feed.PARTY_TAG}")
+        parts = ((party.findtext(feed.ID_TAG) if party is not None else None) or "").split("#")
+        bid = _int(parts[0])
+        if bid is None:
+            continue
+        incoming[bid] = (parts[1] if len(parts) > 1 else "", (parts[2] if len(parts) > 2 else "").strip(),
+                         (party.findtext(feed.INN_TAG) or ""), (party.findtext(feed.KPP_TAG) or ""))
+    want_b = set()
+    for bid in set(latest) | set(incoming):
+        s, i = latest.get(bid), incoming.get(bid)
+        if s is not None and i is not None:
+            want_b.add((bid, s.login, i[1], i[2], i[3], "update"))
+        elif i is not None:
+            want_b.add((bid, i[0], i[1], i[2], i[3], "insert"))
+        else:
+            want_b.add((bid, s.login, s.name, s.inn, s.kpp, "keep"))
+    assert {tuple(r) for r in jobs.upsert_buyers(spark, medium).collect()} == want_b
