@@ -104,18 +104,40 @@ def first_pass(classified: DataFrame) -> DataFrame:
 # --- Parties -----------------------------------------------------------------------------------
 
 def pending_parties(orders: DataFrame, attrs: DataFrame, firms: DataFrame, contacts: DataFrame,
-                    invoices: DataFrame) -> DataFrame:
-    """Firm and contact (or failure codes) per pending order."""
-    firm = parties.resolve_firms(orders.join(pending_order_nos(orders), "order_no", "left_semi"),
-                                 attrs, firms, invoices)
+                    invoices: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Firm and contact per pending order, creating the missing ones.
+
+    A 10- or 12-digit tax id with no firm gets a new firm; an order whose
+    firm has no matching contact gets a new contact.  Failures stay negative:
+    firm -2 (several, none preferred), -3 (bad tax id), -4 (no tax id but not
+    retail); contact -2 (several, none on an invoice).  Returns (parties, new
+    firms, new contacts); orders sharing a new key share the new row.
+    """
+    firm = materialize(parties.resolve_firms(orders.join(pending_order_nos(orders), "order_no", "left_semi"),
+                                             attrs, firms, invoices))
+    new_firms = materialize(parties.create_firms(firm, attrs, firms))
+    made = new_firms.select(F.col("inn").alias("_ni"), F.col("kpp").alias("_nk"), F.col("firm_id").alias("_nf"))
+    firm = (firm.join(made, (F.col("inn") == F.col("_ni")) & F.col("kpp").eqNullSafe(F.col("_nk")), "left")
+            .withColumn("firm_id", F.when(F.col("create"), F.col("_nf")).otherwise(F.col("firm_id")))
+            .drop("_ni", "_nk", "_nf"))
     o = first_copies(orders).select("order_no", "buyer_id").join(firm.select("order_no", "firm_id", "create"),
                                                                  "order_no", "inner")
-    o = parties.order_emails_of(o, attrs)
+    o = materialize(parties.order_emails_of(o, attrs))
     known = o.where(F.col("firm_id") > 0)
-    cont = parties.match_contacts(known.select("order_no", "buyer_id", "firm_id", "email"), contacts, invoices)
-    return o.join(cont.select("order_no", "contact_id"), "order_no", "left").select(
-        "order_no", "buyer_id", "firm_id", "create", "email",
-        F.coalesce("contact_id", F.lit(-1)).cast("bigint").alias("contact_id"))
+    found = parties.match_contacts(known.select("order_no", "buyer_id", "firm_id", "email"), contacts, invoices)
+    o = o.join(found.select("order_no", "contact_id"), "order_no", "left")
+    unmatched = o.where((F.col("firm_id") > 0) & (F.coalesce("contact_id", F.lit(-1)) == -1))
+    new_contacts = materialize(parties.create_contacts(
+        unmatched.select("order_no", "firm_id", "buyer_id", "email"), attrs, contacts))
+    made_c = new_contacts.select(F.col("firm_id").alias("_cf"), F.col("email").alias("_ce"),
+                                 F.col("contact_id").alias("_nc"))
+    out = (o.join(made_c, (F.col("firm_id") == F.col("_cf"))
+                  & (F.coalesce("email", F.lit(parties.NOT_GIVEN)) == F.col("_ce")), "left")
+           .withColumn("contact_id", F.when(F.coalesce("contact_id", F.lit(-1)) == -1, F.col("_nc"))
+                       .otherwise(F.col("contact_id"))))
+    return (out.select("order_no", "buyer_id", "firm_id", "create", "email",
+                       F.coalesce("contact_id", F.lit(-1)).cast("bigint").alias("contact_id")),
+            new_firms, new_contacts)
 
 
 # --- Outcomes --------------------------------------------------------------------------------
@@ -123,7 +145,7 @@ def pending_parties(orders: DataFrame, attrs: DataFrame, firms: DataFrame, conta
 def order_outcomes(orders: DataFrame, attrs: DataFrame, lines: DataFrame, line_attrs: DataFrame,
                    buyers: DataFrame, catalog: DataFrame, lots: DataFrame, firms: DataFrame,
                    contacts: DataFrame, invoices: DataFrame, classified: DataFrame | None = None,
-                   allocated: DataFrame | None = None) -> DataFrame:
+                   allocated: DataFrame | None = None, party: DataFrame | None = None) -> DataFrame:
     """Final billing outcome per unprocessed order, with the first-pass code kept.
 
     Foreign-site orders get 99 and orders already invoiced keep their invoice
@@ -145,7 +167,8 @@ def order_outcomes(orders: DataFrame, attrs: DataFrame, lines: DataFrame, line_a
         allocated = stock.allocate_matched(classified, lots)
     fp = first_pass(classified)
     totals = reconcile_order_totals(orders, lines).select("order_no", "equal")
-    party = pending_parties(orders, attrs, firms, contacts, invoices)
+    if party is None:
+        party, _, _ = pending_parties(orders, attrs, firms, contacts, invoices)
     dealer = firms.select("firm_id", F.coalesce(F.array_contains("statuses", rules.DEALER_STATUS),
                                                 F.lit(False)).alias("dealer"))
     second = second_pass_events(classified, allocated)
@@ -415,15 +438,18 @@ def bill_orders(t, as_of: dt.datetime) -> dict[str, DataFrame]:
     """Bill every pending order of the tables ``t`` (attribute access by table name).
 
     Returns the outcome per order and every output table: invoices, invoice
-    lines, reservations, withheld invoices, customer outbox, audit rows.  A
+    lines, new firms and contacts, reservations, withheld invoices, customer
+    messages and outbox, audit rows.  A
     bad order gets an error outcome and does not stop the rest.
     """
     classified = materialize(classify_lines(t.shop_orders, t.order_lines, t.line_attrs, t.catalog,
                                             t.stock_lots))
     allocated = stock.allocate_matched(classified, t.stock_lots)
+    found, new_firms, new_contacts = pending_parties(t.shop_orders, t.order_attrs, t.firms, t.contacts,
+                                                     t.invoices)
     outcomes = materialize(order_outcomes(t.shop_orders, t.order_attrs, t.order_lines, t.line_attrs,
                                           t.web_buyers, t.catalog, t.stock_lots, t.firms, t.contacts,
-                                          t.invoices, classified, allocated))
+                                          t.invoices, classified, allocated, found))
     party = outcomes.select("order_no", "firm_id", "contact_id")
     headers = materialize(invoice_headers(outcomes, t.shop_orders, t.order_attrs, t.order_lines,
                                           t.line_attrs, t.catalog, t.firms, t.invoices, party,
@@ -439,8 +465,13 @@ def bill_orders(t, as_of: dt.datetime) -> dict[str, DataFrame]:
     # Holds of lines whose order got an invoice; the others are released with the run.
     reservations = stock.reservation_rows_of(
         allocated.join(headers.select("order_no", "invoice_no"), "order_no", "inner"), as_of)
+    # New firms and contacts are kept only where an invoice was made for them.
+    billed = headers.select("order_no")
+    firms_out = new_firms.join(billed, "order_no", "left_semi")
+    contacts_out = new_contacts.join(billed, "order_no", "left_semi")
     return {
         "outcomes": outcomes, "invoices": headers, "invoice_lines": drafts, "withheld": held,
+        "new_firms": firms_out, "new_contacts": contacts_out,
         "messages": decisions, "outbox": messages.outbox(decisions),
         "reservations": reservations, "audit": billing_audit_log(outcomes, classified, as_of),
     }
