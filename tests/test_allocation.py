@@ -107,3 +107,30 @@ def test_incoming_dated_and_undated(spark):
            for r in stock.allocate_incoming_demand(demand, supply).collect()}
     assert got[1] == ([(11, D(5)), (12, D(3))], D(0))
     assert got[2] == ([], D(-1))
+
+
+def test_conservation_laws_hold_for_random_inputs(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    line = st.tuples(st.integers(1, 60), st.integers(0, 3), st.integers(1, 3), st.integers(-2, 12))
+    pool = st.tuples(st.integers(1, 3), st.integers(0, 15))
+
+    @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(line, min_size=1, max_size=40, unique_by=lambda x: (x[0], x[1])),
+           st.lists(pool, max_size=8), st.integers(1, 20))
+    def check(lines, pool_rows, per_bucket):
+        demand = [(o, l, p, D(q)) for o, l, p, q in lines]
+        pools = [(p, i + 1, 2, f"n{i}", None, D(f)) for i, (p, f) in enumerate(pool_rows)]
+        got = _pieces(spark, demand, pools, per_bucket)
+        given_out = {}
+        for (o, l, p, q) in demand:
+            holds, short = got[(o, l)]
+            assert sum((h[3] for h in holds), D(0)) + short == q
+            for h in holds:
+                given_out[h[1]] = given_out.get(h[1], D(0)) + h[3]
+        for p, _, _, note, _, free in pools:
+            assert given_out.get(note, D(0)) <= free
+        assert got == _sequential(demand, pools)
+
+    check()
