@@ -216,38 +216,41 @@ _LENGTH_OUT = T.StructType([
 def _cut_lengths(batches, min_cut: Decimal):
     """Walk rows sorted by (product, coils first, order_no, line_no) and cut coils.
 
-    Only the coils of the current product are held in memory; demand rows
-    stream through, so a product with very many lines never has to fit in
-    memory at once.
+    Only the coils of the current product are held in memory, as a list
+    sorted by (free, lot_id); the largest coil and the smallest coil that
+    covers a remainder are found by bisection.  Demand rows stream through,
+    so a product with very many lines never has to fit in memory at once.
     """
+    from bisect import bisect_left, insort
+
     product = None
-    coils: dict[int, Decimal] = {}
+    coils: list[tuple[Decimal, int]] = []
+
+    def take_from(i: int, amount: Decimal) -> int:
+        free, lot = coils.pop(i)
+        insort(coils, (free - amount, lot))
+        return lot
+
     for pdf in batches:
         out = []
         for r in pdf.itertuples(index=False):
             if r.product_id != product:
-                product, coils = r.product_id, {}
+                product, coils = r.product_id, []
             if r.kind == 0:
-                coils[int(r.lot_id)] = Decimal(r.qty)
+                insort(coils, (Decimal(r.qty), int(r.lot_id)))
                 continue
-            need = Decimal(r.qty) if r.qty is not None else Decimal(0)
-            need = max(need, Decimal(0))
+            need = max(Decimal(r.qty) if r.qty is not None else Decimal(0), Decimal(0))
             holds = []
-            while need >= min_cut:
-                big = [(f, lot) for lot, f in coils.items() if f >= min_cut]
-                if not big:
-                    break
-                f, lot = max(big, key=lambda t: (t[0], -t[1]))
-                take = min(f, need)
-                coils[lot] = f - take
+            while need >= min_cut and coils and coils[-1][0] >= min_cut:
+                top = coils[-1][0]
+                i = bisect_left(coils, (top, float("-inf")))  # smallest lot id among the largest coils
+                take = min(top, need)
+                holds.append((take_from(i, take), take))
                 need -= take
-                holds.append((lot, take))
             if need > 0:
-                fits = [(f, lot) for lot, f in coils.items() if f >= need]
-                if fits:
-                    f, lot = min(fits)
-                    coils[lot] = f - need
-                    holds.append((lot, need))
+                i = bisect_left(coils, (need, float("-inf")))  # smallest coil that covers the rest
+                if i < len(coils):
+                    holds.append((take_from(i, need), need))
                     need = Decimal(0)
             out.append((r.order_no, r.line_no, r.product_id,
                         [{"lot_id": lot, "quantity": q} for lot, q in holds], need))
