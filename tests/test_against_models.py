@@ -325,3 +325,28 @@ def test_new_orders_and_buyer_merge_match_python(spark, medium):
         else:
             want_b.add((bid, s.login, s.name, s.inn, s.kpp, "keep"))
     assert {tuple(r) for r in jobs.upsert_buyers(spark, medium).collect()} == want_b
+
+
+def test_first_pass_codes_match_python_fold(spark, medium):
+    from ordermill.operators import orders as o_sql
+    from ordermill.plans import billing
+    con = duck(medium)
+    lines = {}
+    for order_no, line_no, _, code, overwrite, _ in con.execute(billing.CLASSIFY_LINES_SQL).fetchall():
+        lines.setdefault(order_no, []).append((line_no, code, overwrite))
+    valid = {r[0]: r[4] for r in con.execute(o_sql.VALID_ORDERS_SQL).fetchall()}
+    equal = {r[0]: r[4] for r in con.execute(o_sql.RECONCILE_ORDER_TOTALS_SQL).fetchall()}
+    got = {r.order_no: r.first_code for r in jobs.order_outcomes(spark, medium).where("route = 'bill'").collect()}
+    assert got
+    for order_no, code in got.items():
+        if not valid.get(order_no):
+            want = 4
+        elif order_no not in lines:
+            want = -8
+        else:
+            want = -8
+            for _, c, overwrite in sorted(lines[order_no]):
+                want = c if overwrite else max(want, c)
+            if want == 1 and not equal.get(order_no):
+                want = 5
+        assert code == want, order_no
