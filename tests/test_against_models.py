@@ -350,3 +350,20 @@ def test_first_pass_codes_match_python_fold(spark, medium):
             if want == 1 and not equal.get(order_no):
                 want = 5
         assert code == want, order_no
+
+
+def test_new_invoice_numbers_are_unique_and_dense(spark, medium):
+    t = Tables(spark, medium)
+    heads = jobs.invoice_headers(spark, medium).select("invoice_no", "owner", "order_no").collect()
+    assert heads
+    year = t.shop_orders.agg(F.max("loaded_at")).first()[0].year
+    existing = [r.invoice_no for r in t.invoices.select("invoice_no").collect()]
+    by_owner = {}
+    for r in heads:
+        by_owner.setdefault(r.owner, []).append(r)
+    for owner, rows in by_owner.items():
+        base = (owner * 100 + year - 1996) * 10000
+        last = max([n - base for n in existing if base < n < base + 10000], default=0)
+        serials = [r.invoice_no - base for r in sorted(rows, key=lambda r: r.order_no)]
+        assert serials == list(range(last + 1, last + 1 + len(rows)))
+    assert len({r.invoice_no for r in heads}) == len(heads)
