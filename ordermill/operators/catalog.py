@@ -22,20 +22,29 @@ def first_line_attr(line_attrs: DataFrame, name: str, alias: str) -> DataFrame:
     A product on two lines shares the (order_no, item_id) key, so rows can
     tie on pos; a non-null value wins, then the smaller one.
     """
-    return (line_attrs.where(F.col("name") == name)
-            .groupBy("order_no", "item_id")
-            .agg(F.min_by("value", F.struct("pos", F.col("value").isNull(), "value")).alias(alias)))
+    return first_line_attrs(line_attrs, {alias: name})
 
 
-def line_skus(lines: DataFrame, line_attrs: DataFrame) -> DataFrame:
+def first_line_attrs(line_attrs: DataFrame, names: dict[str, str]) -> DataFrame:
+    """:func:`first_line_attr` for several attributes (output column -> name) in one pass."""
+    wanted = sorted(set(names.values()))
+    aggs = [F.min_by("value", F.when(F.col("name") == attr,
+                                     F.struct("pos", F.col("value").isNull(), "value"))).alias(out)
+            for out, attr in names.items()]
+    return (line_attrs.where(F.col("name").isin(wanted))
+            .groupBy("order_no", "item_id").agg(*aggs))
+
+
+def line_skus(lines: DataFrame, line_attrs: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
     """SKU of every order line (all copies kept).
 
     A name with a colon carries the SKU after its last ``": "`` (trimmed, not
     padded; NULL without ``": "``).  Otherwise the line's SKU-code attribute is
-    used, trimmed and zero-padded to 12.
+    used, trimmed and zero-padded to 12.  ``extra`` (output column -> name)
+    adds other line attributes from the same pass over the attribute table.
     """
     lines = lines.repartition("order_no")
-    code = first_line_attr(line_attrs.repartition("order_no"), rules.SKU_CODE_ATTR, "_code")
+    code = first_line_attrs(line_attrs.repartition("order_no"), {"_code": rules.SKU_CODE_ATTR, **(extra or {})})
     j = lines.join(code, ["order_no", "item_id"], "left")
     after_colon = F.regexp_extract(F.col("name"), r"(?s)^.*: (.*)$", 1)
     from_name = F.when(F.col("name").contains(": "), F.trim(after_colon))
@@ -51,8 +60,10 @@ def match_lines(lines: DataFrame, line_attrs: DataFrame, catalog: DataFrame) ->
         "single_vendor")
 
 
-def matched_lines(lines: DataFrame, line_attrs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """All order-line columns plus sku, the catalog row's fields and the miss reason."""
+def matched_lines(lines: DataFrame, line_attrs: DataFrame, catalog: DataFrame,
+                  extra: dict[str, str] | None = None) -> DataFrame:
+    """All order-line columns plus sku, the catalog row's fields and the miss reason
+    (and any ``extra`` line attributes, see :func:`line_skus`)."""
     cat = catalog.select(
         F.col("sku").alias("_csku"), "product_id", "vendor_id", "family_id",
         F.col("invoice_name").alias("cat_name"), F.col("price").alias("list_price"),
@@ -60,7 +71,7 @@ def matched_lines(lines: DataFrame, line_attrs: DataFrame, catalog: DataFrame) -
         F.col("dealer_discount").alias("prod_discount"), "stop", "buildable",
         F.col("version").alias("cat_version"), F.col("active").alias("cat_active"),
         F.lit(True).alias("_in_cat"))
-    s = line_skus(lines, line_attrs)
+    s = line_skus(lines, line_attrs, extra)
     j = s.join(cat, pad_sku("sku") == F.col("_csku"), "left")
     miss = (F.when(F.col("product_id").isNotNull(), F.lit(None).cast("string"))
             .when(F.col("_in_cat"), "not_in_master").otherwise("not_synced"))

@@ -90,10 +90,10 @@ def warehouse_imbalance(lots: DataFrame, warehouse: int = rules.STAFF_WAREHOUSE,
 
 
 def pending_lines(orders: DataFrame, lines: DataFrame, line_attrs: DataFrame,
-                  catalog: DataFrame) -> DataFrame:
+                  catalog: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
     """Lines of orders whose every copy is unprocessed, matched to the catalog."""
     pend = pending_order_nos(orders)
-    return matched_lines(lines.join(pend, "order_no", "left_semi"), line_attrs, catalog)
+    return matched_lines(lines.join(pend, "order_no", "left_semi"), line_attrs, catalog, extra)
 
 
 def billing_stock(lots: DataFrame) -> DataFrame:

@@ -28,7 +28,6 @@ from ordermill import rules
 from ordermill.functions.numbering import number_rows
 from ordermill.functions.schedules import schedule_part_count, schedule_total
 from ordermill.operators import invoicing, messages, parties, stock
-from ordermill.operators.catalog import first_line_attr
 from ordermill.operators.orders import (attr_values, first_copies, pending_order_nos,
                                         valid_orders)
 from ordermill.session import materialize
@@ -66,10 +65,10 @@ def classify_lines(orders: DataFrame, lines: DataFrame, line_attrs: DataFrame, c
     quantity.  Unmatched → 2; enough → 1 (15 for slow assembly); short and
     stop-listed → 11 (overwrites); short with a schedule → 1; otherwise 6.
     """
-    pl = stock.pending_lines(orders, lines, line_attrs, catalog)
-    sched = first_line_attr(line_attrs, rules.TIME_QNT_ATTR, "_sched")
+    # The schedule attribute is read in the same pass over line attributes as the SKU.
+    pl = stock.pending_lines(orders, lines, line_attrs, catalog, {"_sched": rules.TIME_QNT_ATTR})
     free = stock.billing_stock(lots)
-    j = pl.join(free, "product_id", "left").join(sched, ["order_no", "item_id"], "left")
+    j = pl.join(free, "product_id", "left")
     matched = F.col("product_id").isNotNull()
     available = F.when(matched, (F.coalesce("free", F.lit(0)) + F.coalesce("buildable", F.lit(0))).cast(QTY))
     j = j.withColumn("available", available)
