@@ -438,3 +438,25 @@ SELECT i.order_no, i.invoice_no, c.name AS contact_name, c.email AS contact_emai
 FROM invoices i JOIN contacts c USING (contact_id), unnest(i.lines) AS u(l)
 WHERE i.order_no IS NOT NULL
 """
+
+ORDER_DETAILS_SQL = f"""
+WITH {_FIRST},
+m AS (
+  SELECT order_no, item_id, value AS modification FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_no, item_id ORDER BY pos, value NULLS LAST) AS rn
+    FROM line_attrs WHERE name = 'СвойствоКорзины#SKU_NAME') WHERE rn = 1),
+l AS (
+  SELECT l.order_no,
+    list({{'line_no': l.line_no, 'name': l.name, 'quantity': l.quantity, 'amount': l.amount,
+          'modification': m.modification}}
+         ORDER BY l.line_no NULLS FIRST, l.name NULLS FIRST, l.quantity NULLS FIRST, l.amount NULLS FIRST,
+                  m.modification NULLS FIRST) AS lines
+  FROM order_lines l LEFT JOIN m USING (order_no, item_id) GROUP BY l.order_no),
+a AS (
+  SELECT order_no, list({{'name': name, 'value': value}} ORDER BY pos NULLS FIRST, name NULLS FIRST,
+                        value NULLS FIRST) AS attrs
+  FROM (SELECT *, min(loaded_at) OVER (PARTITION BY order_no) AS f FROM order_attrs) WHERE loaded_at = f
+  GROUP BY order_no)
+SELECT o.order_no, coalesce(l.lines, []) AS lines, coalesce(a.attrs, []) AS attrs
+FROM o LEFT JOIN l USING (order_no) LEFT JOIN a USING (order_no)
+"""
