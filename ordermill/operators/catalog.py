@@ -231,3 +231,23 @@ WITH g AS (SELECT sku, count(*) AS n FROM (
 SELECT c.sku, c.product_id, g.n FROM catalog c JOIN g USING (sku)
 WHERE c.version = 1 AND c.product_id IS NOT NULL
 """
+
+UNSYNCED_LINES_SQL = """
+WITH o AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_no
+        ORDER BY loaded_at, outcome DESC, doc_id NULLS LAST) AS _rn
+    FROM shop_orders) WHERE _rn = 1),
+c AS (
+  SELECT order_no, item_id, value AS code FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_no, item_id ORDER BY pos, value NULLS LAST) AS rn
+    FROM line_attrs WHERE name = 'СвойствоКорзины#SKU_CODE') WHERE rn = 1),
+s AS (
+  SELECT l.order_no, l.line_no, l.name,
+    lpad(trim(coalesce(c.code, nullif(regexp_extract(l.name, '^.*:\\s*([0-9]+)\\s*$', 1), ''))), 12, '0') AS sku
+  FROM order_lines l JOIN o ON o.order_no = l.order_no AND o.outcome = 2
+    AND o.loaded_at >= TIMESTAMP '2016-01-01'
+  LEFT JOIN c ON c.order_no = l.order_no AND c.item_id = l.item_id)
+SELECT order_no, line_no, name, sku FROM s
+WHERE sku IS NULL OR sku NOT IN (SELECT sku FROM catalog WHERE product_id IS NOT NULL AND version = 1)
+"""
