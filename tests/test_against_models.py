@@ -367,3 +367,62 @@ def test_new_invoice_numbers_are_unique_and_dense(spark, medium):
         serials = [r.invoice_no - base for r in sorted(rows, key=lambda r: r.order_no)]
         assert serials == list(range(last + 1, last + 1 + len(rows)))
     assert len({r.invoice_no for r in heads}) == len(heads)
+
+
+def _py_words(n: int, feminine: bool = False) -> str:
+    """Russian words for 0 <= n < 10**12, written independently of the Spark expression."""
+    ones_m = "ноль один два три четыре пять шесть семь восемь девять".split()
+    ones_f = ["ноль", "одна", "две"] + ones_m[3:]
+    teens = ("десять одиннадцать двенадцать тринадцать четырнадцать пятнадцать шестнадцать "
+             "семнадцать восемнадцать девятнадцать").split()
+    tens = ["", ""] + "двадцать тридцать сорок пятьдесят шестьдесят семьдесят восемьдесят девяносто".split()
+    hundreds = [""] + "сто двести триста четыреста пятьсот шестьсот семьсот восемьсот девятьсот".split()
+
+    def form(k, forms):
+        if 11 <= k % 100 <= 14:
+            return forms[2]
+        return forms[0] if k % 10 == 1 else forms[1] if 2 <= k % 10 <= 4 else forms[2]
+
+    def triple(k, fem):
+        words = [hundreds[k // 100]] if k >= 100 else []
+        t, o = (k % 100) // 10, k % 10
+        if t == 1:
+            words.append(teens[o])
+        else:
+            if t > 1:
+                words.append(tens[t])
+            if o:
+                words.append((ones_f if fem else ones_m)[o])
+        return words
+
+    if n == 0:
+        return "ноль"
+    out = []
+    for scale, forms, fem in ((10**9, ("миллиард", "миллиарда", "миллиардов"), False),
+                              (10**6, ("миллион", "миллиона", "миллионов"), False),
+                              (10**3, ("тысяча", "тысячи", "тысяч"), True)):
+        k = (n // scale) % 1000
+        if k:
+            out += triple(k, fem) + [form(k, forms)]
+    if n % 1000:
+        out += triple(n % 1000, feminine)
+    return " ".join(out)
+
+
+def test_amounts_in_words_match_python(spark, medium):
+    from decimal import ROUND_HALF_UP
+    rows = jobs.amounts_in_words(spark, medium).collect()
+    assert rows
+    for r in rows:
+        a = abs(r.amount).quantize(D("0.01"), rounding=ROUND_HALF_UP)
+        rub, kop = int(a), int((a - int(a)) * 100)
+        rub_forms = ("рубль", "рубля", "рублей")
+        kop_forms = ("копейка", "копейки", "копеек")
+
+        def form(k, f):
+            return f[2] if 11 <= k % 100 <= 14 else f[0] if k % 10 == 1 else f[1] if 2 <= k % 10 <= 4 else f[2]
+
+        want = f"{_py_words(rub)} {form(rub, rub_forms)} {kop:02d} {form(kop, kop_forms)}"
+        if r.amount < 0:
+            want = "минус " + want
+        assert r.words == want, (r.amount, r.words, want)
