@@ -661,3 +661,8 @@ SELECT o.firm_id, CAST(o.owner AS INTEGER) AS owner,
   CAST(coalesce(d.duty, 41) AS INTEGER) AS duty
 FROM o LEFT JOIN d ON true
 """
+
+DUPLICATE_INNS_SQL = """
+SELECT inn, CAST(NULL AS VARCHAR) AS kpp, count(*) AS n FROM firms
+WHERE inn IS NOT NULL AND inn <> '0' GROUP BY inn HAVING count(*) > 4
+"""

@@ -597,3 +597,7 @@ def feed_file_report(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_feed_orders(spark: SparkSession, root: str) -> DataFrame:
     return feed.repeated_feed_orders(feed.documents(_t(spark, root).feed_files))
+
+
+def duplicate_inns(spark: SparkSession, root: str) -> DataFrame:
+    return parties.duplicate_tax_ids(_t(spark, root).firms, "inn")
