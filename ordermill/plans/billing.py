@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ordermill import rules
 from ordermill.functions.numbering import number_rows
 from ordermill.functions.schedules import schedule_part_count, schedule_total
-from ordermill.operators import invoicing, messages, parties, stock
+from ordermill.operators import documents, invoicing, messages, parties, stock
 from ordermill.operators.orders import (attr_values, first_copies, pending_order_nos,
                                         valid_orders)
 from ordermill.session import materialize
@@ -436,10 +436,10 @@ def billing_audit_log(outcomes: DataFrame, classified: DataFrame, as_of) -> Data
 def bill_orders(t, as_of: dt.datetime) -> dict[str, DataFrame]:
     """Bill every pending order of the tables ``t`` (attribute access by table name).
 
-    Returns the outcome per order and every output table: invoices, invoice
-    lines, new firms and contacts, reservations, withheld invoices, customer
-    messages and outbox, audit rows.  A
-    bad order gets an error outcome and does not stop the rest.
+    Returns the outcome per order and every output table: invoices (status 0
+    when a customer message is queued), invoice lines, new firms and contacts,
+    reservations, withheld invoices, customer messages and outbox, partial
+    billing notices, owner notices and audit rows.
     """
     classified = materialize(classify_lines(t.shop_orders, t.order_lines, t.line_attrs, t.catalog,
                                             t.stock_lots))
@@ -461,6 +461,11 @@ def bill_orders(t, as_of: dt.datetime) -> dict[str, DataFrame]:
     fc = first_copies(t.shop_orders).drop("outcome").join(
         outcomes.select("order_no", "outcome"), "order_no", "inner")
     decisions = messages.message_decisions(fc, t.order_attrs, new_inv)
+    # A queued customer message sets the invoice status to 0 (waiting to be sent).
+    queued = decisions.where("queued").select("invoice_no", F.lit(True).alias("_queued"))
+    invoices_out = (headers.join(queued, "invoice_no", "left")
+                    .withColumn("status", F.when(F.col("_queued"), F.lit(0)).otherwise(F.lit(1)))
+                    .drop("_queued"))
     # Holds of lines whose order got an invoice; the others are released with the run.
     reservations = stock.reservation_rows_of(
         allocated.join(headers.select("order_no", "invoice_no"), "order_no", "inner"), as_of)
@@ -468,11 +473,24 @@ def bill_orders(t, as_of: dt.datetime) -> dict[str, DataFrame]:
     billed = headers.select("order_no")
     firms_out = new_firms.join(billed, "order_no", "left_semi")
     contacts_out = new_contacts.join(billed, "order_no", "left_semi")
+    audit = materialize(billing_audit_log(outcomes, classified, as_of))
+    # Notices for the run: partial billing to the customer, every new invoice to its owner.
+    line_struct = F.struct("position", "product_id", "name", "unit_code", "quantity",
+                           F.col("net_price").cast("decimal(19,4)").alias("net_price"),
+                           F.col("gross_price").cast("decimal(19,4)").alias("gross_price"), "discount")
+    # For the partial notice, an invoice line counts as reserved when its hold covers it.
+    covered = allocated.where((F.col("short") <= 0) & (F.size("holds") > 0)).select("order_no", "line_no")
+    reserved = drafts.join(covered, ["order_no", "line_no"], "left_semi")
+    with_lines = new_inv.join(reserved.groupBy("invoice_no").agg(F.collect_list(line_struct).alias("lines")),
+                              "invoice_no", "left")
+    partial = documents.partial_messages(fc, t.order_attrs, t.order_lines, t.line_attrs, with_lines)
+    notices = documents.manager_notifications(fc, audit, new_inv, decisions)
     return {
-        "outcomes": outcomes, "invoices": headers, "invoice_lines": drafts, "withheld": held,
+        "outcomes": outcomes, "invoices": invoices_out, "invoice_lines": drafts, "withheld": held,
         "new_firms": firms_out, "new_contacts": contacts_out,
         "messages": decisions, "outbox": messages.outbox(decisions),
-        "reservations": reservations, "audit": billing_audit_log(outcomes, classified, as_of),
+        "partial_messages": partial, "manager_notifications": notices,
+        "reservations": reservations, "audit": audit,
     }
 
 
