@@ -81,6 +81,7 @@ def classify_lines(orders: DataFrame, lines: DataFrame, line_attrs: DataFrame, c
             .otherwise(F.lit(CODE_SHORT)))
     short = matched & ~enough
     return j.select("order_no", "line_no", "item_id", "product_id", "quantity", "cat_unit", "family_id",
+                    "vendor_id", "name", "unit_code", "cat_name", "list_price", "is_dealer", "prod_discount",
                     "available", code.cast("int").alias("code"),
                     (matched & ~enough & F.col("stop").isNotNull()).alias("overwrite"),
                     F.when(short, F.col("_sched")).alias("schedule"))
@@ -224,16 +225,23 @@ def second_pass_events(classified: DataFrame, allocated: DataFrame) -> DataFrame
 # --- Sellers, terms, headers -------------------------------------------------------------------
 
 def choose_seller(orders: DataFrame, attrs: DataFrame, lines: DataFrame, line_attrs: DataFrame,
-                  catalog: DataFrame, firms: DataFrame, invoices: DataFrame, party: DataFrame) -> DataFrame:
+                  catalog: DataFrame, firms: DataFrame, invoices: DataFrame, party: DataFrame,
+                  classified: DataFrame | None = None) -> DataFrame:
     """Seller per pending order, first match: VAT-exempt firm; private buyer (cash: the
     cash-retail seller); dealer; single-vendor order; the firm's latest seller other
     than the single-vendor one; the default.  Anything outside the sellers list
-    becomes the default."""
+    becomes the default.  ``classified`` (from :func:`classify_lines`) saves
+    matching the lines again."""
     from ordermill.operators.catalog import matched_lines
 
     pay = attr_values(attrs, {"payment_id": rules.PAYMENT_ID_ATTR}).select("order_no", "payment_id")
-    single = (matched_lines(lines.join(party.select("order_no"), "order_no", "left_semi"), line_attrs, catalog)
-              .groupBy("order_no").agg(F.max("single_vendor").alias("single_vendor")))
+    if classified is None:
+        classified = matched_lines(lines.join(party.select("order_no"), "order_no", "left_semi"),
+                                   line_attrs, catalog)
+    matched = F.col("product_id").isNotNull()
+    single = (classified.groupBy("order_no").agg(
+        (F.max(matched) & F.coalesce(F.bool_and(F.when(matched, F.col("vendor_id") == rules.SINGLE_VENDOR)),
+                                     F.lit(False))).alias("single_vendor")))
     terms = invoicing.firm_terms(firms)
     dealer = firms.select("firm_id", F.coalesce(F.array_contains("statuses", rules.DEALER_STATUS),
                                                 F.lit(False)).alias("dealer"))
@@ -305,7 +313,7 @@ def invoice_headers(outcomes: DataFrame, orders: DataFrame, attrs: DataFrame, li
     dealer = firms.select("firm_id", F.coalesce(F.array_contains("statuses", rules.DEALER_STATUS),
                                                 F.lit(False)).alias("is_dealer"))
     seller = choose_seller(orders, attrs, lines, line_attrs, catalog, firms, invoices,
-                           created.select("order_no", "firm_id"))
+                           created.select("order_no", "firm_id"), classified)
     vat = invoicing.firm_terms(firms).select("firm_id", "no_vat")
     o = first_copies(orders).select("order_no", "amount")
     j = (created.select("order_no", "first_code", "outcome", "firm_id", "contact_id")
@@ -373,14 +381,9 @@ def invoice_line_drafts(headers: DataFrame, lines: DataFrame, line_attrs: DataFr
                         firms: DataFrame, classified: DataFrame) -> DataFrame:
     """Invoice lines per new invoice: position, product, catalog name and unit (site name
     and unit for unmatched lines), quantity, prices, and the schedule or "in stock"."""
-    from ordermill.operators.catalog import matched_lines
-
-    m = matched_lines(lines.join(headers.select("order_no"), "order_no", "left_semi"), line_attrs, catalog)
     h = headers.select("order_no", "invoice_no", "firm_id", "vat_rate")
     fterms = invoicing.firm_terms(firms).select("firm_id", F.col("firm_disc").alias("_fd"))
-    j = (m.join(h, "order_no", "inner")
-         .join(fterms, "firm_id", "left")
-         .join(classified.select("order_no", "line_no", "schedule"), ["order_no", "line_no"], "left"))
+    j = classified.join(h, "order_no", "inner").join(fterms, "firm_id", "left")
     prod_disc = F.when(F.coalesce("is_dealer", F.lit(False)), F.coalesce("prod_discount", F.lit(0))).otherwise(0)
     disc = F.least(F.coalesce("_fd", F.lit(0)), prod_disc)
     gross, net = invoicing.price_expr(F.col("list_price"), disc, F.col("vat_rate"))
