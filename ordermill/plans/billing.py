@@ -436,14 +436,9 @@ def billing_audit_log(outcomes: DataFrame, classified: DataFrame, as_of) -> Data
 
 # --- The whole run ---------------------------------------------------------------------------
 
-def bill_orders(t, as_of: dt.datetime) -> dict[str, DataFrame]:
-    """Bill every pending order of the tables ``t`` (attribute access by table name).
-
-    Returns the outcome per order and every output table: invoices (status 0
-    when a customer message is queued), invoice lines, new firms and contacts,
-    reservations, withheld invoices, customer messages and outbox, partial
-    billing notices, owner notices and audit rows.
-    """
+def billing_core(t, as_of: dt.datetime) -> dict[str, DataFrame]:
+    """The shared stages of a billing run: classified lines, their allocation, the
+    parties (with new firms and contacts), outcomes and invoice headers."""
     classified = materialize(classify_lines(t.shop_orders, t.order_lines, t.line_attrs, t.catalog,
                                             t.stock_lots))
     allocated = stock.allocate_matched(classified, t.stock_lots)
@@ -456,6 +451,22 @@ def bill_orders(t, as_of: dt.datetime) -> dict[str, DataFrame]:
     headers = materialize(invoice_headers(outcomes, t.shop_orders, t.order_attrs, t.order_lines,
                                           t.line_attrs, t.catalog, t.firms, t.invoices, party,
                                           classified, as_of))
+    return {"classified": classified, "allocated": allocated, "new_firms": new_firms,
+            "new_contacts": new_contacts, "outcomes": outcomes, "headers": headers}
+
+
+def bill_orders(t, as_of: dt.datetime) -> dict[str, DataFrame]:
+    """Bill every pending order of the tables ``t`` (attribute access by table name).
+
+    Returns the outcome per order and every output table: invoices (status 0
+    when a customer message is queued), invoice lines, new firms and contacts,
+    reservations, withheld invoices, customer messages and outbox, partial
+    billing notices, owner notices and audit rows.
+    """
+    core = billing_core(t, as_of)
+    classified, allocated, outcomes, headers = (core["classified"], core["allocated"], core["outcomes"],
+                                                core["headers"])
+    new_firms, new_contacts = core["new_firms"], core["new_contacts"]
     drafts = invoice_line_drafts(headers, t.order_lines, t.line_attrs, t.catalog, t.firms, classified)
     held = withheld_invoices(headers)
     # Customer messages are decided on the final outcome and the new invoices.

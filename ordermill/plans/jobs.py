@@ -464,24 +464,32 @@ def order_outcomes(spark: SparkSession, root: str) -> DataFrame:
                                   t.catalog, t.stock_lots, t.firms, t.contacts, t.invoices)
 
 
-def _bill(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return billing.bill_orders(_t(spark, root), latest_load(spark, root))
+def _core(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return billing.billing_core(_t(spark, root), latest_load(spark, root))
 
 
 def invoice_headers(spark: SparkSession, root: str) -> DataFrame:
-    return _bill(spark, root)["invoices"]
+    return _core(spark, root)["headers"]
 
 
 def withheld_invoices(spark: SparkSession, root: str) -> DataFrame:
-    return _bill(spark, root)["withheld"]
+    return billing.withheld_invoices(_core(spark, root)["headers"])
 
 
 def invoice_line_drafts(spark: SparkSession, root: str) -> DataFrame:
-    return _bill(spark, root)["invoice_lines"]
+    t = _t(spark, root)
+    core = _core(spark, root)
+    return billing.invoice_line_drafts(core["headers"], t.order_lines, t.line_attrs, t.catalog, t.firms,
+                                       core["classified"])
 
 
 def billing_audit_log(spark: SparkSession, root: str) -> DataFrame:
-    return _bill(spark, root)["audit"]
+    t = _t(spark, root)
+    as_of = latest_load(spark, root)
+    classified = billing.classify_lines(t.shop_orders, t.order_lines, t.line_attrs, t.catalog, t.stock_lots)
+    outcomes = billing.order_outcomes(t.shop_orders, t.order_attrs, t.order_lines, t.line_attrs, t.web_buyers,
+                                      t.catalog, t.stock_lots, t.firms, t.contacts, t.invoices)
+    return billing.billing_audit_log(outcomes, classified, as_of)
 
 
 def choose_seller(spark: SparkSession, root: str) -> DataFrame:
