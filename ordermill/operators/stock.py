@@ -173,7 +173,6 @@ def allocate_demand(demand: DataFrame, pools: DataFrame,
     d = materialize(demand.withColumn("_need", F.greatest(F.col("quantity"), F.lit(0)).cast(QTY))
                     .withColumn("_seq", F.monotonically_increasing_id()))
     d = d.withColumn("_did", F.struct("order_no", "line_no", "product_id", "quantity", "_seq"))
-    pools = materialize(pools)
     d = allocation.running_total(d, "product_id", F.floor(F.col("order_no") / orders_per_bucket),
                                  [F.col("_did")], "_need")
     s = allocation.running_total(pools, "product_id", F.lit(0), [F.col("pool_no")], "free")

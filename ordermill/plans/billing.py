@@ -115,7 +115,7 @@ def pending_parties(orders: DataFrame, attrs: DataFrame, firms: DataFrame, conta
     """
     firm = materialize(parties.resolve_firms(orders.join(pending_order_nos(orders), "order_no", "left_semi"),
                                              attrs, firms, invoices))
-    new_firms = materialize(parties.create_firms(firm, attrs, firms))
+    new_firms = parties.create_firms(firm, attrs, firms)
     made = new_firms.select(F.col("inn").alias("_ni"), F.col("kpp").alias("_nk"), F.col("firm_id").alias("_nf"))
     firm = (firm.join(made, (F.col("inn") == F.col("_ni")) & F.col("kpp").eqNullSafe(F.col("_nk")), "left")
             .withColumn("firm_id", F.when(F.col("create"), F.col("_nf")).otherwise(F.col("firm_id")))
@@ -127,8 +127,8 @@ def pending_parties(orders: DataFrame, attrs: DataFrame, firms: DataFrame, conta
     found = parties.match_contacts(known.select("order_no", "buyer_id", "firm_id", "email"), contacts, invoices)
     o = o.join(found.select("order_no", "contact_id"), "order_no", "left")
     unmatched = o.where((F.col("firm_id") > 0) & (F.coalesce("contact_id", F.lit(-1)) == -1))
-    new_contacts = materialize(parties.create_contacts(
-        unmatched.select("order_no", "firm_id", "buyer_id", "email"), attrs, contacts))
+    new_contacts = parties.create_contacts(
+        unmatched.select("order_no", "firm_id", "buyer_id", "email"), attrs, contacts)
     made_c = new_contacts.select(F.col("firm_id").alias("_cf"), F.col("email").alias("_ce"),
                                  F.col("contact_id").alias("_nc"))
     out = (o.join(made_c, (F.col("firm_id") == F.col("_cf"))
