@@ -9,9 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex flags for case-insensitive, Unicode-aware matching (Cyrillic).
-UNICODE_CI = "(?iu)"
-
 
 def digits_only(c: Column | str) -> Column:
     """Every non-digit removed; NULL stays NULL and '' stays ''."""
@@ -33,27 +30,6 @@ def pad_sku(c: Column | str) -> Column:
     return F.lpad(_col(c), 12, "0")
 
 
-def round_half_up(c: Column, scale: int) -> Column:
-    """Half-up rounding (Spark's ``round`` is HALF_UP for decimals)."""
-    return F.round(c, scale)
-
-
-def contains_literal(haystack: Column, needle: Column) -> Column:
-    """Literal substring test (no wildcards)."""
-    return F.instr(haystack, needle) > 0
-
-
-def to_decimal(c: Column | str, precision: int, scale: int) -> Column:
-    """Text or number as a decimal; NULL when it does not parse."""
-    return _col(c).try_cast(f"decimal({precision},{scale})")
-
-
-def text_to_decimal(c: Column | str, precision: int, scale: int) -> Column:
-    """Trimmed text as a decimal, accepting a decimal comma; NULL otherwise."""
-    t = F.regexp_replace(F.trim(_col(c)), ",", ".")
-    return t.try_cast(f"decimal({precision},{scale})")
-
-
 def text_to_long(c: Column | str) -> Column:
     """Text holding only an optionally signed integer as bigint, else NULL."""
     t = F.trim(_col(c))

@@ -73,16 +73,6 @@ def attr_values(attrs: DataFrame, names: dict[str, str] | None = None,
             .groupBy("order_no").agg(*aggs))
 
 
-def comment_attrs(attrs: DataFrame) -> DataFrame:
-    """Per order, the customer comment under either of its two spellings."""
-    first, second = rules.COMMENT_ATTRS
-    p = attr_values(attrs, {"c1": first, "c2": second})
-    return p.select(
-        "order_no",
-        F.when(F.col("has_c1"), F.col("c1")).otherwise(F.col("c2")).alias("comment"),
-        (F.col("has_c1") | F.col("has_c2")).alias("has_comment"))
-
-
 def pivot_order_attrs(orders: DataFrame, attrs: DataFrame) -> DataFrame:
     """One row per stored order with the named attributes as columns."""
     first, second = rules.COMMENT_ATTRS
