@@ -3,8 +3,8 @@
 The catalog is fixed-size master data (it does not grow with orders), so
 Spark's size-checked broadcast (``autoBroadcastJoinThreshold`` and AQE's
 runtime conversion) keeps the hot product's lines from funnelling into one
-shuffle partition.  Order-keyed inputs are hash-partitioned on ``order_no``
-once, so the SKU-attribute join and the per-order flags reuse one shuffle.
+shuffle partition.  The line-attribute lookup is aggregated per (order,
+item) before it meets the lines, so the join sees one row per key.
 """
 
 from __future__ import annotations
@@ -43,8 +43,7 @@ def line_skus(lines: DataFrame, line_attrs: DataFrame, extra: dict[str, str] | N
     used, trimmed and zero-padded to 12.  ``extra`` (output column -> name)
     adds other line attributes from the same pass over the attribute table.
     """
-    lines = lines.repartition("order_no")
-    code = first_line_attrs(line_attrs.repartition("order_no"), {"_code": rules.SKU_CODE_ATTR, **(extra or {})})
+    code = first_line_attrs(line_attrs, {"_code": rules.SKU_CODE_ATTR, **(extra or {})})
     j = lines.join(code, ["order_no", "item_id"], "left")
     after_colon = F.regexp_extract(F.col("name"), r"(?s)^.*: (.*)$", 1)
     from_name = F.when(F.col("name").contains(": "), F.trim(after_colon))
