@@ -544,3 +544,33 @@ SELECT order_no, line_no, available,
   CASE WHEN product_id IS NOT NULL AND NOT (quantity <= available) THEN sched END AS schedule
 FROM m
 """
+
+DELIVERY_TERMS_SQL = """
+WITH o AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_no
+        ORDER BY loaded_at, outcome DESC, doc_id NULLS LAST) AS _rn
+    FROM shop_orders) WHERE _rn = 1),
+a AS (
+  SELECT order_no, name, trim(value) AS value FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_no, name ORDER BY loaded_at, pos) AS _rn
+    FROM order_attrs) WHERE _rn = 1),
+p AS (SELECT o.order_no,
+    max(CASE WHEN name = 'Способ доставки' THEN value END) AS delivery,
+    bool_or(name = 'Комментарии покупателя') AS h1,
+    max(CASE WHEN name = 'Комментарии покупателя' THEN value END) AS c1,
+    bool_or(name = 'Комментарий покупателя') AS h2,
+    max(CASE WHEN name = 'Комментарий покупателя' THEN value END) AS c2
+  FROM o LEFT JOIN a USING (order_no) GROUP BY o.order_no),
+q AS (SELECT *, coalesce(delivery = 'Самовывоз', false) AS pickup,
+        coalesce(contains(delivery, 'урьер'), false) AS courier,
+        CASE WHEN h1 THEN c1 ELSE c2 END AS comment FROM p)
+SELECT order_no, pickup,
+  CASE WHEN NOT pickup AND NOT courier THEN delivery END AS carrier,
+  '1-3 рабочих дня' AS lead_time, 'Покупатель' AS payer,
+  substr(concat_ws('; ', CASE WHEN pickup THEN 'Самовывоз со склада'
+                              ELSE 'Доставка: ' || coalesce(delivery, '') END, '1-3 рабочих дня'), 1, 250) AS terms,
+  substr(concat_ws(' ', 'Гарантия 12 месяцев.', comment), 1, 500) AS info,
+  courier, coalesce(h1 OR h2, false) AS has_comment
+FROM q
+"""
