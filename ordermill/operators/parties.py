@@ -666,3 +666,11 @@ DUPLICATE_INNS_SQL = """
 SELECT inn, CAST(NULL AS VARCHAR) AS kpp, count(*) AS n FROM firms
 WHERE inn IS NOT NULL AND inn <> '0' GROUP BY inn HAVING count(*) > 4
 """
+
+MAINTAIN_CONTACT_BRIDGE_SQL = """
+SELECT c.firm_id, c.contact_id,
+  CASE WHEN c.firm_id <> 223719 THEN c.buyer_id END AS buyer_id,
+  CASE WHEN c.firm_id <> 223719 AND c.buyer_id IS NOT NULL
+        AND c.buyer_id IN (SELECT buyer_id FROM web_buyers) THEN 'linked' ELSE 'plain' END AS status
+FROM contacts c WHERE c.firm_id IN (SELECT firm_id FROM firms)
+"""
