@@ -70,7 +70,7 @@ class LanguageModel:
         Every fifth row is kept for the temperature, which is chosen to make
         their probabilities most likely.
         """
-        learn = [(at, self.vector(at, tf), y) for i, (at, tf, y) in enumerate(rows) if i % 5]
+        learn = [(at, self.vector(at, tf).astype(np.float32), y) for i, (at, tf, y) in enumerate(rows) if i % 5]
         z, n = np.zeros_like(self.weights), np.zeros_like(self.weights)
 
         def solved(z_: np.ndarray, n_: np.ndarray) -> np.ndarray:
@@ -113,7 +113,7 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-                    rows_per_language: int = 1000) -> LanguageModel:
+                    rows_per_language: int = 500) -> LanguageModel:
     """Fit a model on ``labelled`` documents; rows without text or language are passed over.
 
     Document frequencies come from all of them.  The weights are fitted on at
