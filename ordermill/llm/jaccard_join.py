@@ -179,7 +179,8 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     rest = map_groups(own.unionByName(everywhere).join(sigs, "rep"), ["band", "block"], meet, "a long, b long")
     clusters = components(tied.where("tied").select(F.col("rep").alias("a"), F.col("first").alias("b")).unionByName(rest))
     members = stage(clusters.withColumnRenamed("node", "rep").join(classes.select("rep", "weight", "k1", "k2"), "rep"))
-    bodies = (members.join(rows.select(F.col("id").alias("rep"), "text", F.xxhash64("text").alias("k1"))
+    # both sides grow with the documents, so neither may be broadcast at any size
+    bodies = (members.join(rows.hint("merge").select(F.col("id").alias("rep"), "text", F.xxhash64("text").alias("k1"))
                            .where("text is not null"), ["rep", "k1"]).dropDuplicates(["rep", "k1", "k2"]))
 
     def compare(unit: pd.DataFrame) -> pd.DataFrame | None:
