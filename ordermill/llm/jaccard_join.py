@@ -126,16 +126,11 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for i, body, k1, k2 in zip(batch.id, batch.text, batch.k1, batch.k2):
-                found = shingles(body, words)
-                if len(found):
-                    least = min_hashes(found)
-                    out.append((i, k1, k2, ((least * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8).tobytes(),
-                                band_keys(least)))
-                else:
-                    out.append((i, None, None, None, None))
-            yield pd.DataFrame(out, columns=["id", "k1", "k2", "sig", "bands"]).astype({"k1": "Int64", "k2": "Int64"})
+            found = [shingles(body, words) for body in batch.text]
+            least = [min_hashes(x) if len(x) else None for x in found]
+            short = [x if x is None else ((x * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8).tobytes() for x in least]
+            yield pd.DataFrame({"id": batch.id, "k1": batch.k1, "k2": batch.k2, "sig": short,
+                                "bands": [x if x is None else band_keys(x) for x in least]})
 
     marked = stage(rows.select("id", "text", F.xxhash64("text").alias("k1"), F.xxhash64(F.lit(1), "text").alias("k2"))
                    .mapInPandas(read, "id long, k1 long, k2 long, sig binary, bands array<long>"))
