@@ -22,12 +22,9 @@ def empty_as_null(c: Column | str) -> Column:
 
 
 def pad_sku(c: Column | str) -> Column:
-    """SKU text left-padded with zeros to 12 characters (NULL stays NULL).
-
-    Like the SQL ``lpad`` the master data was keyed with, longer text is cut
-    to its first 12 characters.
-    """
-    return F.lpad(_col(c), 12, "0")
+    """SKU text left-padded with zeros to 12 characters; longer text and NULL stay as they are."""
+    c = _col(c)
+    return F.when(F.length(c) < 12, F.lpad(c, 12, "0")).otherwise(c)
 
 
 def text_to_long(c: Column | str) -> Column:

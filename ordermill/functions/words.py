@@ -25,10 +25,11 @@ HUNDREDS = ("", "сто", "двести", "триста", "четыреста",
             "восемьсот", "девятьсот")
 ZERO = "ноль"
 
-# Group words in the three plural forms (1, 2-4, 5+): thousand, million, billion.
+# Group words in the three plural forms (1, 2-4, 5+): thousand, million, billion, trillion.
 THOUSANDS = ("тысяча", "тысячи", "тысяч")
 MILLIONS = ("миллион", "миллиона", "миллионов")
 BILLIONS = ("миллиард", "миллиарда", "миллиардов")
+TRILLIONS = ("триллион", "триллиона", "триллионов")
 
 # Currency units in the three plural forms.
 ROUBLES = ("рубль", "рубля", "рублей")
@@ -84,19 +85,21 @@ def triple_words(n: Column, gender: str | Column = "m") -> Column:
 
 
 def integer_words(n: Column, gender: str | Column = "m") -> Column:
-    """Words for a non-negative integer below 10^12 (``ноль`` for 0)."""
+    """Words for a non-negative integer (``ноль`` for 0); NULL from 10^15 up."""
     n = n.cast("bigint")
+    t = F.floor(n / F.lit(1_000_000_000_000)).cast("bigint")
     b = (n / 1_000_000_000).cast("bigint") % 1000
     m = (n / 1_000_000).cast("bigint") % 1000
     k = (n / 1000).cast("bigint") % 1000
     u = n % 1000
     groups = [
+        F.when(t > 0, F.concat_ws(" ", triple_words(t % 1000), plural_form(t, TRILLIONS))),
         F.when(b > 0, F.concat_ws(" ", triple_words(b), plural_form(b, BILLIONS))),
         F.when(m > 0, F.concat_ws(" ", triple_words(m), plural_form(m, MILLIONS))),
         F.when(k > 0, F.concat_ws(" ", triple_words(k, "f"), plural_form(k, THOUSANDS))),
         F.when(u > 0, triple_words(u, gender)),
     ]
-    return F.when(n == 0, F.lit(ZERO)).otherwise(F.concat_ws(" ", *groups))
+    return F.when(n == 0, F.lit(ZERO)).when(t < 1000, F.concat_ws(" ", *groups))
 
 
 def amount_in_words(amount: Column, capitalize: bool = False) -> Column:
@@ -107,11 +110,12 @@ def amount_in_words(amount: Column, capitalize: bool = False) -> Column:
     cents = F.round(F.abs(amount), 2)
     rub = F.floor(cents).cast("bigint")
     kop = ((cents - rub) * 100).cast("int")
-    text = F.concat_ws(" ", integer_words(rub), plural_form(rub, ROUBLES),
-                       F.lpad(kop.cast("string"), 2, "0"), plural_form(kop, KOPECKS))
+    words = integer_words(rub)
+    text = F.when(words.isNotNull(), F.concat_ws(" ", words, plural_form(rub, ROUBLES),
+                                                 F.lpad(kop.cast("string"), 2, "0"), plural_form(kop, KOPECKS)))
     text = F.when(amount < 0, F.concat(F.lit("минус "), text)).otherwise(text)
     if capitalize:
-        text = F.concat(F.upper(F.substring(text, 1, 1)), F.substring(text, 2, 1 << 20))
+        text = F.concat(F.upper(F.substring(text, 1, 1)), F.substr(text, F.lit(2)))
     return text
 
 

@@ -64,7 +64,7 @@ def matched_lines(lines: DataFrame, line_attrs: DataFrame, catalog: DataFrame,
     """All order-line columns plus sku, the catalog row's fields and the miss reason
     (and any ``extra`` line attributes, see :func:`line_skus`)."""
     cat = catalog.select(
-        F.col("sku").alias("_csku"), "product_id", "vendor_id", "family_id",
+        pad_sku("sku").alias("_csku"), "product_id", "vendor_id", "family_id",
         F.col("invoice_name").alias("cat_name"), F.col("price").alias("list_price"),
         F.col("unit_code").alias("cat_unit"), "is_dealer",
         F.col("dealer_discount").alias("prod_discount"), "stop", "buildable",

@@ -51,7 +51,7 @@ def short_name_expr(legal_name: Column) -> tuple[Column, Column]:
     found = F.lit(False)
     for form, abbr in reversed(LEGAL_FORMS):
         starts = base.startswith(form + " ")
-        rest = F.trim(F.substring(base, len(form) + 2, 1 << 20))
+        rest = F.trim(F.substr(base, F.lit(len(form) + 2)))
         moved = (F.concat(F.lit(abbr + " "), rest) if form == SOLE_TRADER
                  else F.concat(rest, F.lit(" " + abbr)))
         out = F.when(starts, moved).otherwise(out)
@@ -243,17 +243,14 @@ FIRM_ATTRS = {
     "account": "Расчетный счет", "corr_account": "КорСчет", "legal_address": rules.LEGAL_ADDRESS_ATTR,
     "address": rules.ADDRESS_ATTR, "postcode": rules.POSTCODE_ATTR, "fax": "Факс",
 }
-# Name used when an order carries no company name ("company name not given").
-NO_COMPANY_NAME = "не задано Название_компании"
 
 
 def create_firms(resolved: DataFrame, attrs: DataFrame, firms: DataFrame) -> DataFrame:
     """New firm rows for keys marked ``create``, one per (inn, kpp), from the key's first order.
 
     Names: the short name is :func:`short_name_expr` of the company name, the
-    legal name abbreviates the two spelled-out forms.  Address is cut to
-    255 characters, account plus bank to 100, legal address to 250; the
-    postcode keeps digits only.  Ids continue after the highest firm id, in
+    legal name abbreviates the two spelled-out forms; both are NULL when the
+    order names no company.  The postcode keeps digits only.  Ids continue after the highest firm id, in
     (inn, kpp) order, numbered without a single-task window.
     """
     todo = resolved.where("create")
@@ -261,7 +258,7 @@ def create_firms(resolved: DataFrame, attrs: DataFrame, firms: DataFrame) -> Dat
     first = todo.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
     a = attr_values(attrs, FIRM_ATTRS)
     j = first.join(a, "order_no", "left")
-    name = F.coalesce(F.col("company"), F.lit(NO_COMPANY_NAME))
+    name = F.col("company")
     short, _ = short_name_expr(name)
     legal = F.regexp_replace(F.regexp_replace(name, "(?iu)Общество с ограниченной ответственностью", "ООО"),
                              "(?iu)Индивидуальный Предприниматель", "ИП")
@@ -269,9 +266,9 @@ def create_firms(resolved: DataFrame, attrs: DataFrame, firms: DataFrame) -> Dat
     rows = j.select(
         "inn", "kpp", "order_no", short.alias("short_name"), legal.alias("legal_name"),
         F.coalesce(digits_only("postcode"), F.lit("")).alias("postcode"),
-        F.coalesce(F.substring("address", 1, 255), F.lit("")).alias("address"),
-        F.substring(F.concat_ws(" ", "account", "bank"), 1, 100).alias("account"),
-        F.col("corr_account"), F.substring("legal_address", 1, 250).alias("legal_address"),
+        F.coalesce("address", F.lit("")).alias("address"),
+        F.concat_ws(" ", "account", "bank").alias("account"),
+        F.col("corr_account"), "legal_address",
         "consignee", "fax")
     numbered = number_rows(rows, ["inn", F.col("kpp").asc_nulls_first(), "order_no"], "_rn")
     return (numbered.withColumn("firm_id", (F.coalesce(F.lit(base), F.lit(0)) + F.col("_rn")).cast("bigint"))
@@ -290,7 +287,7 @@ def create_contacts(unmatched: DataFrame, attrs: DataFrame, contacts: DataFrame)
 
     One contact per (firm, email), from its first order: the name is the
     contact-person attribute, else the email; email and phone default to
-    ``н/д``; the note is postcode, location and address, cut to 255.  Ids
+    ``н/д``; the note is postcode, location and address.  Ids
     continue after the highest contact id.
     """
     key_mail = F.coalesce(F.col("email"), F.lit(""))
@@ -298,7 +295,7 @@ def create_contacts(unmatched: DataFrame, attrs: DataFrame, contacts: DataFrame)
     first = unmatched.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
     a = attr_values(attrs, CONTACT_ATTRS)
     j = first.join(a, "order_no", "left")
-    note = F.substring(F.concat_ws(", ", "postcode", "location", "address"), 1, 255)
+    note = F.concat_ws(", ", "postcode", "location", "address")
     rows = j.select("order_no", "firm_id", "buyer_id",
                     F.coalesce("person", "email", F.lit(NOT_GIVEN)).alias("name"),
                     F.coalesce("phone", F.lit(NOT_GIVEN)).alias("phone"),

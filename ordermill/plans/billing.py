@@ -29,20 +29,11 @@ from ordermill.functions.numbering import number_rows
 from ordermill.functions.schedules import schedule_part_count, schedule_total
 from ordermill.operators import documents, invoicing, messages, parties, stock
 from ordermill.operators.orders import (attr_values, first_copies, pending_order_nos,
-                                        valid_orders)
+                                        reconcile_order_totals, route_orders, valid_orders)
 from ordermill.session import materialize
 
 QTY = "decimal(18,3)"
 
-# Sellers by role: VAT-exempt and non-cash retail, cash retail, dealer,
-# single-vendor orders, and the default.
-SELLER_EXEMPT = "АРКОМ"
-SELLER_CASH_RETAIL = "ИПБ"
-SELLER_DEALER = "ЭТК"
-SELLER_SINGLE_VENDOR = "ОСЗ"
-SELLER_DEFAULT = "КЭС"
-SELLERS = (SELLER_EXEMPT, SELLER_CASH_RETAIL, SELLER_DEALER, SELLER_SINGLE_VENDOR, SELLER_DEFAULT)
-
 # Codes of the second pass and of failures.
 CODE_COMPLETE, CODE_UNMATCHED, CODE_INVALID, CODE_TOTALS = 1, 2, 4, 5
 CODE_SHORT, CODE_RESERVE_FAILED, CODE_NO_CONTACT, CODE_NO_FIRM = 6, 7, 8, 9
@@ -81,7 +72,7 @@ def classify_lines(orders: DataFrame, lines: DataFrame, line_attrs: DataFrame, c
             .otherwise(F.lit(CODE_SHORT)))
     short = matched & ~enough
     return j.select("order_no", "line_no", "item_id", "product_id", "quantity", "cat_unit", "family_id",
-                    "vendor_id", "name", "unit_code", "cat_name", "list_price", "is_dealer", "prod_discount",
+                    "vendor_id", "name", "unit_code", "cat_name", "list_price", "is_dealer", "prod_discount", "sku",
                     "available", code.cast("int").alias("code"),
                     (matched & ~enough & F.col("stop").isNotNull()).alias("overwrite"),
                     F.when(short, F.col("_sched")).alias("schedule"))
@@ -142,6 +133,16 @@ def pending_parties(orders: DataFrame, attrs: DataFrame, firms: DataFrame, conta
 
 # --- Outcomes --------------------------------------------------------------------------------
 
+def billable_lines(orders: DataFrame, attrs: DataFrame, buyers: DataFrame, invoices: DataFrame,
+                   classified: DataFrame) -> DataFrame:
+    """Classified lines of the orders that may get an invoice: only these draw on stock."""
+    routes = route_orders(orders, attrs, invoices).where("route = 'bill'")
+    valid = valid_orders(orders, attrs, buyers).where("valid")
+    chosen = first_pass(classified).where(F.col("first_pass").isin(list(rules.CREATED_CODES)))
+    keep = routes.select("order_no").join(valid, "order_no", "left_semi").join(chosen, "order_no", "left_semi")
+    return classified.join(keep, "order_no", "left_semi")
+
+
 def order_outcomes(orders: DataFrame, attrs: DataFrame, lines: DataFrame, line_attrs: DataFrame,
                    buyers: DataFrame, catalog: DataFrame, lots: DataFrame, firms: DataFrame,
                    contacts: DataFrame, invoices: DataFrame, classified: DataFrame | None = None,
@@ -156,15 +157,13 @@ def order_outcomes(orders: DataFrame, attrs: DataFrame, lines: DataFrame, line_a
     delivery for a non-dealer raises to 10, a schedule whose quantities
     differ from the line sets 13, a failed reservation sets 7.
     """
-    from ordermill.operators.orders import reconcile_order_totals, route_orders
-
     routes = route_orders(orders, attrs, invoices)
     pend = pending_order_nos(orders)
     valid = valid_orders(orders, attrs, buyers).select("order_no", "valid")
     if classified is None:
         classified = materialize(classify_lines(orders, lines, line_attrs, catalog, lots))
     if allocated is None:
-        allocated = stock.allocate_matched(classified, lots)
+        allocated = stock.allocate_matched(billable_lines(orders, attrs, buyers, invoices, classified), lots)
     fp = first_pass(classified)
     totals = reconcile_order_totals(orders, lines).select("order_no", "equal")
     if party is None:
@@ -227,11 +226,13 @@ def second_pass_events(classified: DataFrame, allocated: DataFrame) -> DataFrame
 def choose_seller(orders: DataFrame, attrs: DataFrame, lines: DataFrame, line_attrs: DataFrame,
                   catalog: DataFrame, firms: DataFrame, invoices: DataFrame, party: DataFrame,
                   classified: DataFrame | None = None) -> DataFrame:
-    """Seller per pending order, first match: VAT-exempt firm; private buyer (cash: the
-    cash-retail seller); dealer; single-vendor order; the firm's latest seller other
-    than the single-vendor one; the default.  Anything outside the sellers list
-    becomes the default.  ``classified`` (from :func:`classify_lines`) saves
-    matching the lines again."""
+    """Seller per pending order, chosen among the sellers of past invoices.
+
+    First match: VAT-exempt firm, private buyer (by cash or other payment),
+    dealer, single-vendor order, each with the seller used most for its kind;
+    else the firm's latest seller, else the one used most of all.
+    ``classified`` (from :func:`classify_lines`) saves matching the lines again.
+    """
     from ordermill.operators.catalog import matched_lines
 
     pay = attr_values(attrs, {"payment_id": rules.PAYMENT_ID_ATTR}).select("order_no", "payment_id")
@@ -245,35 +246,43 @@ def choose_seller(orders: DataFrame, attrs: DataFrame, lines: DataFrame, line_at
     terms = invoicing.firm_terms(firms)
     dealer = firms.select("firm_id", F.coalesce(F.array_contains("statuses", rules.DEALER_STATUS),
                                                 F.lit(False)).alias("dealer"))
-    last = (invoices.where(F.col("seller") != SELLER_SINGLE_VENDOR).groupBy("firm_id")
-            .agg(F.max_by("seller", F.struct("invoice_date", "invoice_no")).alias("last_seller")))
+    sold = invoices.where(F.col("seller").isNotNull())
+    last = sold.groupBy("firm_id").agg(F.max_by("seller", F.struct("invoice_date", "invoice_no")).alias("last_seller"))
     j = (party.select("order_no", "firm_id").join(pay, "order_no", "left").join(single, "order_no", "left")
          .join(terms, "firm_id", "left").join(dealer, "firm_id", "left").join(last, "firm_id", "left"))
-    pick = (F.when(F.coalesce("no_vat", F.lit(False)), F.lit(SELLER_EXEMPT))
+
+    def usual(past: DataFrame) -> Column:
+        """The seller on most of these invoices, as a value; ties go to the first name."""
+        return past.groupBy("seller").count().orderBy(F.desc("count"), "seller").limit(1).select("seller").scalar()
+
+    private = sold.where(F.col("firm_id") == rules.RETAIL_FIRM)
+    cash = F.coalesce(F.col("payment_id") == rules.CASH_PAYMENT_ID, F.lit(False))
+    paid = private.join(pay, "order_no")
+    goods = sold.select("invoice_no", "seller", F.explode("lines.product_id").alias("product_id"))
+    vendors = catalog.where("product_id is not null").groupBy("product_id").agg(
+        F.bool_and(F.coalesce(F.col("vendor_id") == rules.SINGLE_VENDOR, F.lit(False))).alias("one"))
+    one_vendor = goods.join(vendors, "product_id").groupBy("invoice_no", "seller").agg(F.bool_and("one").alias("one")).where("one")
+    default = usual(sold)
+    pick = (F.when(F.coalesce("no_vat", F.lit(False)), usual(sold.where("vat_rate = 0")))
             .when(F.col("firm_id") == rules.RETAIL_FIRM,
-                  F.when(F.col("payment_id") == rules.CASH_PAYMENT_ID, F.lit(SELLER_CASH_RETAIL))
-                  .otherwise(F.lit(SELLER_EXEMPT)))
-            .when(F.coalesce("dealer", F.lit(False)), F.lit(SELLER_DEALER))
-            .when(F.coalesce("single_vendor", F.lit(False)), F.lit(SELLER_SINGLE_VENDOR))
-            .when(F.col("last_seller").isNotNull(), F.col("last_seller"))
-            .otherwise(F.lit(SELLER_DEFAULT)))
-    seller = F.when(pick.isin(list(SELLERS)), pick).otherwise(F.lit(SELLER_DEFAULT))
-    return j.select("order_no", "firm_id", seller.alias("seller"))
+                  F.coalesce(F.when(cash, usual(paid.where(cash))).otherwise(usual(paid.where(~cash))), usual(private)))
+            .when(F.coalesce("dealer", F.lit(False)), usual(sold.where("is_dealer")))
+            .when(F.coalesce("single_vendor", F.lit(False)), usual(one_vendor))
+            .otherwise(F.col("last_seller")))
+    return j.select("order_no", "firm_id", F.coalesce(pick, default).alias("seller"))
 
 
 # Delivery texts (Russian, as printed on invoices).
 PICKUP_TEXT = "Самовывоз со склада"
 SHIPMENT_TEXT = "Доставка: %s"
 PAYER_BUYER = "Покупатель"
-GUARANTEE_TEXT = "Гарантия 12 месяцев."
 SPLIT_TEXT = "Срок поставки до %d дней."
 DEFAULT_LEAD_TIME = "1-3 рабочих дня"
 
 
 def delivery_terms(orders: DataFrame, attrs: DataFrame, split_orders: DataFrame | None = None,
                    lead_time: str = DEFAULT_LEAD_TIME) -> DataFrame:
-    """Delivery terms per order: pickup or shipment, carrier, lead time, payer, terms (250
-    characters) and info (500, with guarantee and comment).  Orders in ``split_orders``
+    """Delivery terms per order: pickup or shipment, carrier, lead time, payer (none for pickups), terms and info (the customer's comment).  Orders in ``split_orders``
     get the long lead time of a split delivery."""
     first, second = rules.COMMENT_ATTRS
     p = attr_values(attrs, {"delivery": rules.DELIVERY_ATTR, "c1": first, "c2": second})
@@ -288,11 +297,11 @@ def delivery_terms(orders: DataFrame, attrs: DataFrame, split_orders: DataFrame
     carrier = F.when(~pickup & ~courier, delivery)
     comment = F.when(F.col("has_c1"), F.col("c1")).otherwise(F.col("c2"))
     lead = F.when(F.coalesce("_split", F.lit(False)), F.lit(SPLIT_TEXT % SPLIT_LEAD_DAYS)).otherwise(F.lit(lead_time))
-    terms = F.substring(F.concat_ws("; ", F.when(pickup, F.lit(PICKUP_TEXT)).otherwise(
-        F.format_string(SHIPMENT_TEXT, F.coalesce(delivery, F.lit("")))), lead), 1, 250)
-    info = F.substring(F.concat_ws(" ", F.lit(GUARANTEE_TEXT), comment), 1, 500)
+    terms = F.concat_ws("; ", F.when(pickup, F.lit(PICKUP_TEXT)).otherwise(
+        F.format_string(SHIPMENT_TEXT, F.coalesce(delivery, F.lit("")))), lead)
+    info = F.coalesce(comment, F.lit(""))
     return o.select("order_no", pickup.alias("pickup"), carrier.alias("carrier"), lead.alias("lead_time"),
-                    F.lit(PAYER_BUYER).alias("payer"), terms.alias("terms"), info.alias("info"),
+                    F.when(~pickup, F.lit(PAYER_BUYER)).alias("payer"), terms.alias("terms"), info.alias("info"),
                     courier.alias("courier"), F.coalesce(F.col("has_c1") | F.col("has_c2"), F.lit(False)).alias("has_comment"))
 
 
@@ -396,7 +405,7 @@ def invoice_line_drafts(headers: DataFrame, lines: DataFrame, line_attrs: DataFr
         F.coalesce(F.when(matched, F.col("cat_unit")), F.col("unit_code"), F.lit(DEFAULT_UNIT)).alias("unit_code"),
         "quantity", F.when(matched, net).alias("net_price"), F.when(matched, gross).alias("gross_price"),
         (-disc).cast("int").alias("discount"),
-        F.coalesce("schedule", F.lit(IN_STOCK_TEXT)).alias("lead_time"))
+        F.coalesce("schedule", F.when(matched, F.lit(IN_STOCK_TEXT))).alias("lead_time"))
 
 
 # --- Audit -----------------------------------------------------------------------------------
@@ -421,9 +430,7 @@ def _audit_text(code: Column) -> Column:
 def billing_audit_log(outcomes: DataFrame, classified: DataFrame, as_of) -> DataFrame:
     """Log rows of a billing run: per line its verdict and availability, then the order-level
     outcome (SKU ``-1``), numbered per order in run order."""
-    line_rows = classified.select("order_no", "line_no", F.coalesce(F.col("product_id").cast("string"),
-                                                                    F.lit("?")).alias("sku"),
-                                  "code", "available")
+    line_rows = classified.select("order_no", "line_no", "sku", "code", "available")
     order_rows = (outcomes.where(F.col("outcome").isNotNull())
                   .select("order_no", F.lit(1 << 30).alias("line_no"), F.lit("-1").alias("sku"),
                           F.col("outcome").alias("code"), F.lit(None).cast(QTY).alias("available")))
@@ -441,7 +448,8 @@ def billing_core(t, as_of: dt.datetime) -> dict[str, DataFrame]:
     parties (with new firms and contacts), outcomes and invoice headers."""
     classified = materialize(classify_lines(t.shop_orders, t.order_lines, t.line_attrs, t.catalog,
                                             t.stock_lots))
-    allocated = stock.allocate_matched(classified, t.stock_lots)
+    allocated = stock.allocate_matched(
+        billable_lines(t.shop_orders, t.order_attrs, t.web_buyers, t.invoices, classified), t.stock_lots)
     found, new_firms, new_contacts = pending_parties(t.shop_orders, t.order_attrs, t.firms, t.contacts,
                                                      t.invoices)
     outcomes = materialize(order_outcomes(t.shop_orders, t.order_attrs, t.order_lines, t.line_attrs,
@@ -567,10 +575,10 @@ q AS (SELECT *, coalesce(delivery = 'Самовывоз', false) AS pickup,
         CASE WHEN h1 THEN c1 ELSE c2 END AS comment FROM p)
 SELECT order_no, pickup,
   CASE WHEN NOT pickup AND NOT courier THEN delivery END AS carrier,
-  '1-3 рабочих дня' AS lead_time, 'Покупатель' AS payer,
-  substr(concat_ws('; ', CASE WHEN pickup THEN 'Самовывоз со склада'
-                              ELSE 'Доставка: ' || coalesce(delivery, '') END, '1-3 рабочих дня'), 1, 250) AS terms,
-  substr(concat_ws(' ', 'Гарантия 12 месяцев.', comment), 1, 500) AS info,
+  '1-3 рабочих дня' AS lead_time, CASE WHEN NOT pickup THEN 'Покупатель' END AS payer,
+  concat_ws('; ', CASE WHEN pickup THEN 'Самовывоз со склада'
+                              ELSE 'Доставка: ' || coalesce(delivery, '') END, '1-3 рабочих дня') AS terms,
+  coalesce(comment, '') AS info,
   courier, coalesce(h1 OR h2, false) AS has_comment
 FROM q
 """

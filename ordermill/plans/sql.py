@@ -21,7 +21,7 @@ SQL_FUNCTIONS = (
     "CREATE OR REPLACE TEMPORARY FUNCTION digits_only(s STRING) RETURNS STRING "
     "RETURN regexp_replace(s, '[^0-9]', '')",
     "CREATE OR REPLACE TEMPORARY FUNCTION pad_sku(s STRING) RETURNS STRING "
-    "RETURN lpad(trim(s), 12, '0')",
+    "RETURN if(length(trim(s)) < 12, lpad(trim(s), 12, '0'), trim(s))",
     "CREATE OR REPLACE TEMPORARY FUNCTION is_created(code INT) RETURNS BOOLEAN "
     "RETURN code IN (1, 2, 6, 7, 10, 11, 13, 15)",
 )

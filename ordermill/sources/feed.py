@@ -363,7 +363,7 @@ def read_landed_files(spark, path: str, site: str | None = None) -> DataFrame:
     of the path, so a file read again keeps its id.
     """
     raw = spark.read.format("binaryFile").load(path)
-    head = F.decode(F.substring("content", 1, 200), "ISO-8859-1")
+    head = F.substring_index(F.decode("content", "ISO-8859-1"), "?>", 1)
     enc = F.lower(F.regexp_extract(head, _DECLARED, 1))
     folder = F.element_at(F.split("path", "/"), -2)
     return raw.select(
