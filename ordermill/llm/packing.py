@@ -15,16 +15,54 @@ from pyspark.sql import functions as F
 from ordermill.llm.groups import map_groups
 from ordermill.llm.staging import stage
 
-#: Words whose ids a task remembers.
-REMEMBERED = 300_000
+#: Words whose ids a worker remembers.
+REMEMBERED = 800_000
 
 
 @cache
 def _encoder(path: str):
+    """The tokenizer, which of its tokens end a word, and the words known so far."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path), {}
+    tokenizer = Tokenizer.from_file(path)
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+    return tokenizer, ends, {}
+
+
+def _learn(path: str, new: list[str]) -> None:
+    """Look up the ids of ``new`` words.
+
+    Words of letters alone are encoded together, in lower case if ASCII, and
+    told apart by the tokens that end a word; a full stop or comma behind one is
+    a token of its own.
+    """
+    tokenizer, ends, known = _encoder(path)
+    plain, rest = {}, []
+    for w in new:
+        stem = w[:-1] if w[-1:] in (",", ".") else w
+        if stem.isalpha():
+            plain[w] = stem.lower() if stem.isascii() else stem
+        else:
+            rest.append(w)
+    stems = [s for s in dict.fromkeys(plain.values()) if s not in known]
+    if stems:
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(stems)], add_special_tokens=False)[0].ids, "<u4")
+        cuts = np.flatnonzero(ends[ids]) + 1
+        if len(cuts) == len(stems):
+            raw, at = ids.tobytes(), 0
+            for s, cut in zip(stems, (4 * cuts).tolist()):
+                known[s] = raw[at:cut]
+                at = cut
+        else:
+            rest += stems + [w for w, s in plain.items() if s not in known]
+    rest += [x for x in (",", ".") if x not in known]
+    for w, e in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+        known[w] = np.array(e.ids, "<u4").tobytes()
+    for w, s in plain.items():
+        if w not in known:
+            known[w] = known[s] + (known[w[-1]] if w[-1] in (",", ".") else b"")
 
 
 def token_ids(path: str, texts: list[str]) -> Iterator[bytes]:
@@ -33,17 +71,16 @@ def token_ids(path: str, texts: list[str]) -> Iterator[bytes]:
     No token of such a tokenizer spans white space, so the ids of a text are
     those of its words, which are looked up once each.
     """
-    tokenizer, known = _encoder(path)
+    known = _encoder(path)[2]
     for text in texts:
         words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = list(set(words))
-            for w, e in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[w] = np.array(e.ids, "<u4").tobytes()
-        yield b"".join([known[w] for w in words])
+        if len(known) > REMEMBERED:
+            known.clear()
+        found = list(map(known.get, words))
+        if None in found:
+            _learn(path, list({w for w, ids in zip(words, found) if ids is None}))
+            found = map(known.get, words)
+        yield b"".join(found)
 
 
 class Bins:
