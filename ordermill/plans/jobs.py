@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import catalog as cat
 from ordermill.operators import orders as ords
-from ordermill.operators import documents, invoicing, messages, parties, reports, stock
+from ordermill.operators import documents, invoicing, messages, parties, reports, sellers, stock
 from ordermill.functions import schedules
 from ordermill.plans import billing, ingest
 from ordermill.sources import feed
@@ -541,31 +541,36 @@ def bill_pending_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def invoice_documents(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return documents.invoice_documents(t.invoices, t.firms, t.contacts)
+    return documents.invoice_documents(t.invoices, t.firms, t.contacts, t.shop_orders, t.seller_details, t.staff)
 
 
 def order_form_documents(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return documents.order_form_documents(t.invoices, t.firms, t.contacts)
+    return documents.order_form_documents(t.invoices, t.firms, t.contacts, t.shop_orders, t.seller_details, t.staff)
 
 
 def bank_slip_documents(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return documents.bank_slip_documents(t.invoices, t.firms)
+    return documents.bank_slip_documents(t.invoices, t.firms, t.seller_details, t.staff)
 
 
 def invoice_manager_contacts(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return documents.invoice_manager_contacts(t.invoices, t.firms, t.shop_orders)
+    return sellers.invoice_manager_contacts(t.invoices, t.firms, t.shop_orders, t.staff)
+
+
+def current_seller_details(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return sellers.current_seller_details(t.invoices, t.seller_details, t.staff)
 
 
 def invoice_creators(spark: SparkSession, root: str) -> DataFrame:
-    return documents.invoice_creators(_t(spark, root).invoices)
+    return sellers.invoice_creators(_t(spark, root).staff)
 
 
 def notification_latency(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return documents.notification_latency(t.shop_orders, t.invoices)
+    return sellers.notification_latency(t.shop_orders, t.invoices, t.contact_log)
 
 
 def default_lead_times(spark: SparkSession, root: str) -> DataFrame:
@@ -596,7 +601,7 @@ def manager_notifications(spark: SparkSession, root: str) -> DataFrame:
 
 def top_up_reservations(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return documents.top_up_reservations(t.invoices, t.catalog, t.stock_lots)
+    return documents.top_up_reservations(t.invoices, t.catalog, t.stock_lots, t.goods_moves)
 
 
 def feed_file_report(spark: SparkSession, root: str) -> DataFrame:

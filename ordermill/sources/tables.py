@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "feed_files", "shop_orders", "order_attrs", "order_lines", "line_attrs",
     "web_buyers", "firms", "contacts", "catalog", "stock_lots", "invoices",
-    "audit_log", "events",
+    "audit_log", "staff", "seller_details", "goods_moves", "contact_log", "events",
 )
 
 

@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ("feed_files", "shop_orders", "order_attrs", "order_lines", "line_attrs", "web_buyers",
-          "firms", "contacts", "catalog", "stock_lots", "invoices", "audit_log", "events")
+          "firms", "contacts", "catalog", "stock_lots", "invoices", "audit_log",
+          "staff", "seller_details", "goods_moves", "contact_log", "events")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
