@@ -339,6 +339,26 @@ def reservation_rows(orders: DataFrame, lines: DataFrame, line_attrs: DataFrame,
     return reservation_rows_of(allocate_matched(pending_lines(orders, lines, line_attrs, catalog), lots), as_of)
 
 
+def less_holds(lots: DataFrame, held: DataFrame) -> DataFrame:
+    """``lots`` after earlier holds (product_id, warehouse, note, lot_id, quantity).
+
+    A hold on a lot is added to what the lot has reserved.  A hold on a pool (no
+    lot id) is spread over the pool's free lots in lot order.
+    """
+    by_lot = (held.where(F.col("lot_id").isNotNull()).groupBy("lot_id").agg(F.sum("quantity").alias("_lot")))
+    by_pool = (held.where(F.col("lot_id").isNull()).groupBy("product_id", "warehouse", "note")
+               .agg(F.sum("quantity").alias("_pool")))
+    j = (lots.join(by_lot, "lot_id", "left").join(by_pool, ["product_id", "warehouse", "note"], "left")
+         .withColumn("reserved", F.col("reserved") + F.coalesce("_lot", F.lit(0))))
+    usable = F.col("expected_at").isNull() & (F.col("quality") == 0) & (_free() > 0)
+    free = F.when(usable, _free()).otherwise(0)
+    earlier = (Window.partitionBy("product_id", "warehouse", "note").orderBy("lot_id")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    rest = F.coalesce("_pool", F.lit(0)) - F.coalesce(F.sum(free).over(earlier), F.lit(0))
+    taken = F.least(free, F.greatest(rest, F.lit(0)))
+    return j.withColumn("reserved", (F.col("reserved") + taken).cast(QTY)).select(*lots.columns)
+
+
 # --- Incoming supply ---------------------------------------------------------------
 
 
@@ -368,7 +388,8 @@ def allocate_incoming_demand(demand: DataFrame, supply: DataFrame) -> DataFrame:
                                                     F.to_date("expected_at").cast("string")))
     w = Window.partitionBy("_key").orderBy("expected_at", "lot_id")
     s_dated = s_dated.withColumn("_sno", F.row_number().over(w))
-    dd = allocation.running_total(dated, "_key", F.lit(0), [F.col("order_no"), F.col("demand_key")], "_need")
+    dd = allocation.running_total(dated, "_key", F.floor(F.col("order_no") / ORDERS_PER_BUCKET),
+                                  [F.col("order_no"), F.col("demand_key")], "_need")
     ss = allocation.running_total(s_dated, "_key", F.lit(0), [F.col("_sno")], "free")
     p1 = allocation.overlap(dd, ss, "_key", "demand_key", "_sno").join(
         s_dated.select("_key", "_sno", "lot_id", "expected_at"), ["_key", "_sno"], "inner") \
@@ -406,13 +427,20 @@ def allocate_incoming_demand(demand: DataFrame, supply: DataFrame) -> DataFrame:
 
 def schedule_parts_of_pending(orders: DataFrame, lines: DataFrame, line_attrs: DataFrame,
                               catalog: DataFrame) -> DataFrame:
-    """Schedule parts of pending matched lines: order_no, line_no, product_id, part_no, kind, due_date, qty."""
+    """Schedule parts of pending matched lines: order_no, line_no, product_id, part_no, kind, due_date, qty.
+
+    ``seq`` numbers the parts of an order in the order they are served; copies of
+    a line have parts of their own.
+    """
     pl = pending_lines(orders, lines, line_attrs, catalog).where(F.col("product_id").isNotNull())
     sched = first_line_attr(line_attrs, rules.TIME_QNT_ATTR, "schedule")
     j = pl.select("order_no", "line_no", "item_id", "product_id", "cat_unit").join(
         sched, ["order_no", "item_id"], "inner")
-    return explode_parts(j).select("order_no", "line_no", "item_id", "product_id", "cat_unit",
-                                   "part_no", "kind", "due_date", "qty")
+    parts = explode_parts(j.withColumn("_copy", F.monotonically_increasing_id()))
+    served = Window.partitionBy("order_no").orderBy("line_no", "part_no", "_copy")
+    return materialize(parts.select("order_no", "line_no", "item_id", "product_id", "cat_unit",
+                                    "part_no", "kind", "due_date", "qty",
+                                    F.row_number().over(served).alias("seq")))
 
 
 def allocate_incoming(orders: DataFrame, lines: DataFrame, line_attrs: DataFrame,
@@ -421,8 +449,7 @@ def allocate_incoming(orders: DataFrame, lines: DataFrame, line_attrs: DataFrame
     parts = schedule_parts_of_pending(orders, lines, line_attrs, catalog).where(
         F.col("kind").isin("incoming", "dated"))
     demand = parts.select("order_no", "line_no", "part_no", "product_id", "kind", "due_date",
-                          F.col("qty").alias("quantity"),
-                          F.struct("order_no", "line_no", "part_no").alias("demand_key"))
+                          F.col("qty").alias("quantity"), F.struct("order_no", "seq").alias("demand_key"))
     r = allocate_incoming_demand(demand, incoming_supply(lots))
     return r.select("order_no", "line_no", "part_no", "product_id", "kind", "due_date", "quantity",
                     "holds", "residual")
@@ -437,29 +464,20 @@ def reserve_schedules(orders: DataFrame, lines: DataFrame, line_attrs: DataFrame
     kind is wholly short.  A part with no matching supply at all counts as
     wholly short.
     """
-    parts = materialize(schedule_parts_of_pending(orders, lines, line_attrs, catalog))
-    key = F.struct("order_no", "line_no", "part_no")
-    stock_parts = parts.where(F.col("kind") == "stock").withColumn("demand_key", key)
+    parts = schedule_parts_of_pending(orders, lines, line_attrs, catalog)
     metre = F.coalesce(F.col("cat_unit") == rules.METRE_UNIT, F.lit(False))
-    # Piece allocation numbers demand by (order_no, line_no); parts of one line
-    # are folded into that order by using part_no as a tie-break suffix.
-    sp = stock_parts.where(~metre).select(
-        "order_no", (F.col("line_no") * 1000 + F.col("part_no")).alias("line_no"),
-        "product_id", F.col("qty").alias("quantity"))
-    s_short = allocate_demand(sp, piece_pools(lots)).select(
-        "order_no", (F.col("line_no") / 1000).cast("int").alias("line_no"),
-        (F.col("line_no") % 1000).cast("int").alias("part_no"), "short")
-    sl = stock_parts.where(metre).select(
-        "order_no", (F.col("line_no") * 1000 + F.col("part_no")).alias("line_no"),
-        "product_id", F.col("qty").alias("quantity"))
-    l_short = allocate_length_demand(sl, lots).select(
-        "order_no", (F.col("line_no") / 1000).cast("int").alias("line_no"),
-        (F.col("line_no") % 1000).cast("int").alias("part_no"), "short")
-    stock_res = s_short.unionByName(l_short).withColumn(
-        "reason", F.when(F.col("short") > 0, F.lit("нет в наличии")))
+    # Each part is a demand line of its own, at its place in the order.
+    wanted = parts.where(F.col("kind") == "stock").select(
+        "order_no", F.col("seq").alias("line_no"), "product_id", F.col("qty").alias("quantity"), metre.alias("metre"))
+    short = (allocate_demand(wanted.where(~F.col("metre")).drop("metre"), piece_pools(lots))
+             .select("order_no", F.col("line_no").alias("seq"), "short")
+             .unionByName(allocate_length_demand(wanted.where("metre").drop("metre"), lots)
+                          .select("order_no", F.col("line_no").alias("seq"), "short")))
+    stock_res = parts.select("order_no", "line_no", "part_no", "seq").join(short, ["order_no", "seq"]).select(
+        "order_no", "line_no", "part_no", "short", F.when(F.col("short") > 0, F.lit("нет в наличии")).alias("reason"))
     inc = parts.where(F.col("kind").isin("incoming", "dated")).select(
         "order_no", "line_no", "part_no", "product_id", "due_date", F.col("qty").alias("quantity"),
-        key.alias("demand_key"))
+        F.struct("order_no", "seq").alias("demand_key"))
     inc_res = allocate_incoming_demand(inc, incoming_supply(lots)).select(
         "order_no", "line_no", "part_no",
         F.when(F.col("residual") < 0, F.col("quantity")).otherwise(F.col("residual")).cast(QTY).alias("short"),

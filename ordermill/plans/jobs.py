@@ -9,6 +9,7 @@ their usual defaults here; the operator functions take them explicitly.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from ordermill.operators import orders as ords
 from ordermill.operators import documents, invoicing, messages, parties, reports, sellers, stock
 from ordermill.functions import schedules
 from ordermill.plans import billing, ingest
-from ordermill.sources import feed
+from ordermill.session import checkpoint_dir, materialize
+from ordermill.sources import feed, store
 from ordermill.sources.tables import Tables
 
 DEFAULT_SINCE = dt.datetime(2016, 1, 1)
@@ -155,8 +157,13 @@ def allocate_incoming(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reserve_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Allocate pending lines, store one reservation row per hold, and return each line's shortfall."""
     t = _t(spark, root)
-    return stock.reserve_lines(t.shop_orders, t.order_lines, t.line_attrs, t.catalog, t.stock_lots)
+    allocated = stock.allocate_matched(
+        stock.pending_lines(t.shop_orders, t.order_lines, t.line_attrs, t.catalog), t.stock_lots)
+    as_of = latest_load(spark, root)
+    _store_run(spark, root, "reserve_lines", as_of, {"reservations": stock.reservation_rows_of(allocated, as_of)})
+    return allocated.select("order_no", "line_no", "method", "short")
 
 
 def reserve_schedules(spark: SparkSession, root: str) -> DataFrame:
@@ -392,8 +399,6 @@ def quantities_in_words(spark: SparkSession, root: str) -> DataFrame:
 def store_root(spark: SparkSession, root: str) -> str:
     """Where the feed jobs keep their staging batches: under the session's shared
     checkpoint folder, one folder per source table folder."""
-    import hashlib
-    from ordermill.session import checkpoint_dir
     tag = hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_dir(spark).rstrip('/')}/ordermill-store-{tag}"
 
@@ -436,12 +441,29 @@ def new_orders(spark: SparkSession, root: str) -> DataFrame:
     return winners.select("order_no", "file_id", "doc_pos", F.col("doc")[feed.VERSION_TAG].alias("version"))
 
 
+def _store_run(spark: SparkSession, root: str, job: str, as_of: dt.datetime, tables: dict[str, DataFrame]) -> None:
+    """Store what a job writes as one committed batch named for its time; the same run again changes nothing."""
+    target = f"{store_root(spark, root)}/{job}"
+    bid = as_of.strftime("%Y%m%dT%H%M%S")
+    if store.is_committed(spark, target, bid):
+        return
+    for name, df in tables.items():
+        store.write_batch(df, target, name, bid)
+    store.commit(spark, target, bid, list(tables))
+
+
 def upsert_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the buyers of new feed orders into the stored ones and store the merged table with its load time."""
     t = _t(spark, root)
-    winners = ingest.new_orders(feed.documents(t.feed_files), t.shop_orders)
+    winners = materialize(ingest.new_orders(feed.documents(t.feed_files), t.shop_orders))
     incoming = feed.extract_buyers(winners).join(
         winners.select("file_id", "doc_pos", "received_at"), ["file_id", "doc_pos"], "inner")
-    return ingest.upsert_buyers(incoming, t.web_buyers)
+    merged = materialize(ingest.upsert_buyers(incoming, t.web_buyers))
+    as_of = t.feed_files.agg(F.max("received_at")).first()[0]
+    if as_of is not None:
+        _store_run(spark, root, "upsert_buyers", as_of,
+                   {"buyers": merged.withColumn("loaded_at", F.lit(as_of).cast("timestamp_ntz"))})
+    return merged
 
 
 def ingest_order_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -507,8 +529,13 @@ def delivery_terms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Decide the customer messages; store the outbox and status 0 for invoices whose message is queued."""
     t = _t(spark, root)
-    return messages.customer_messages(t.shop_orders, t.order_attrs, t.invoices)
+    decided = materialize(messages.message_decisions(ords.first_copies(t.shop_orders), t.order_attrs, t.invoices))
+    waiting = decided.where("queued").select("invoice_no", F.lit(0).alias("status"))
+    _store_run(spark, root, "customer_messages", latest_load(spark, root),
+               {"outbox": messages.outbox(decided), "invoice_status": waiting})
+    return decided.select("order_no", "invoice_no", "msg_type", "queued")
 
 
 def attachment_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -525,7 +552,6 @@ def staff_alerts(spark: SparkSession, root: str) -> DataFrame:
 def bill_pending_orders(spark: SparkSession, root: str) -> DataFrame:
     """Run billing over all pending orders, store every output table as one committed
     batch, and return the outcome per order with its new invoice number."""
-    from ordermill.sources import store
     as_of = latest_load(spark, root)
     out = billing.bill_orders(_t(spark, root), as_of)
     target = store_root(spark, root) + "/billing"

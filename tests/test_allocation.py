@@ -134,3 +134,16 @@ def test_conservation_laws_hold_for_random_inputs(spark):
         assert got == _sequential(demand, pools)
 
     check()
+
+
+def test_earlier_holds_reduce_lots_and_pools(spark):
+    lots = spark.createDataFrame([
+        (1, 10, 2, 0, "", D(5), D(1), None), (2, 10, 2, 0, "", D(5), D(0), None),
+        (3, 10, 5, 0, "", D(7), D(0), None), (4, 11, 2, 0, "", D(3), D(0), None)],
+        "lot_id bigint, product_id bigint, warehouse int, quality int, note string, on_hand decimal(18,3), "
+        "reserved decimal(18,3), expected_at timestamp_ntz")
+    held = spark.createDataFrame([
+        (10, 2, "", None, D(6)), (10, None, None, 3, D(2)), (10, 5, "", 3, D(1))],
+        "product_id bigint, warehouse int, note string, lot_id bigint, quantity decimal(18,3)")
+    left = {r.lot_id: r.on_hand - r.reserved for r in stock.less_holds(lots, held).collect()}
+    assert left == {1: 0, 2: 3, 3: 4, 4: 3}
