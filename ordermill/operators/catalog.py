@@ -103,11 +103,14 @@ def import_or_dealer_goods(catalog: DataFrame, vendor: int = rules.SINGLE_VENDOR
     return c.select("sku", "product_id", "family_id", (F.col("version") == 0).alias("draft"))
 
 
+def synced_catalog(catalog: DataFrame) -> DataFrame:
+    """Catalog rows the shop's site shows: active, current and tied to a product."""
+    return catalog.where(F.col("active") & (F.col("version") == 1) & F.col("product_id").isNotNull())
+
+
 def order_sync_coverage(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per order: plain lines (no colon) and how many of them match the synced catalog by name."""
-    synced_names = (catalog.where(F.col("active") & (F.col("version") == 1)
-                                  & F.col("product_id").isNotNull())
-                    .select(F.col("invoice_name").alias("_n")).distinct()
+    synced_names = (synced_catalog(catalog).select(F.col("invoice_name").alias("_n")).distinct()
                     .withColumn("_hit", F.lit(True)))
     plain = ~F.col("name").contains(":")
     j = lines.join(synced_names, F.col("name") == F.col("_n"), "left")

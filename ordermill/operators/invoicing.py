@@ -40,7 +40,9 @@ def lines_with_terms(lines: DataFrame, line_attrs: DataFrame, catalog: DataFrame
                      firms: DataFrame, invoices: DataFrame) -> DataFrame:
     """Matched lines with the order's firm, its terms and the product discount."""
     m = matched_lines(lines, line_attrs, catalog)
-    j = m.join(order_firms(invoices), "order_no", "left").join(firm_terms(firms), "firm_id", "left")
+    # Terms meet the orders first, so no line is shuffled to its firm.
+    terms = order_firms(invoices).join(firm_terms(firms), "firm_id", "left")
+    j = m.join(terms, "order_no", "left")
     prod_disc = F.when(F.coalesce(F.col("is_dealer"), F.lit(False)),
                        F.coalesce("prod_discount", F.lit(0))).otherwise(F.lit(0))
     return j.withColumn("discount", F.least(F.coalesce("firm_disc", F.lit(0)), prod_disc).cast("int"))

@@ -390,9 +390,9 @@ def invoice_line_drafts(headers: DataFrame, lines: DataFrame, line_attrs: DataFr
                         firms: DataFrame, classified: DataFrame) -> DataFrame:
     """Invoice lines per new invoice: position, product, catalog name and unit (site name
     and unit for unmatched lines), quantity, prices, and the schedule or "in stock"."""
-    h = headers.select("order_no", "invoice_no", "firm_id", "vat_rate")
     fterms = invoicing.firm_terms(firms).select("firm_id", F.col("firm_disc").alias("_fd"))
-    j = classified.join(h, "order_no", "inner").join(fterms, "firm_id", "left")
+    h = headers.select("order_no", "invoice_no", "firm_id", "vat_rate").join(fterms, "firm_id", "left")
+    j = classified.join(h, "order_no", "inner")
     prod_disc = F.when(F.coalesce("is_dealer", F.lit(False)), F.coalesce("prod_discount", F.lit(0))).otherwise(0)
     disc = F.least(F.coalesce("_fd", F.lit(0)), prod_disc)
     gross, net = invoicing.price_expr(F.col("list_price"), disc, F.col("vat_rate"))
@@ -582,51 +582,3 @@ SELECT order_no, pickup,
   courier, coalesce(h1 OR h2, false) AS has_comment
 FROM q
 """
-
-ITEM_STATUS_LISTS_SQL = """
-WITH pend AS (SELECT order_no FROM shop_orders GROUP BY order_no HAVING bool_and(outcome = 0)),
-c AS (
-  SELECT order_no, item_id, value AS code FROM (
-    SELECT *, row_number() OVER (PARTITION BY order_no, item_id ORDER BY pos, value NULLS LAST) AS rn
-    FROM line_attrs WHERE name = 'СвойствоКорзины#SKU_CODE') WHERE rn = 1),
-t AS (
-  SELECT order_no, item_id, value AS sched FROM (
-    SELECT *, row_number() OVER (PARTITION BY order_no, item_id ORDER BY pos, value NULLS LAST) AS rn
-    FROM line_attrs WHERE name = 'СвойствоКорзины#TIME_QNT') WHERE rn = 1),
-s AS (
-  SELECT l.*,
-    CASE WHEN contains(l.name, ':') THEN
-           CASE WHEN contains(l.name, ': ') THEN trim(regexp_extract(l.name, '^.*: (.*)$', 1)) END
-         ELSE lpad(trim(c.code), 12, '0') END AS sku
-  FROM order_lines l JOIN pend USING (order_no) LEFT JOIN c USING (order_no, item_id)),
-f AS (SELECT product_id, sum(on_hand - reserved) AS free FROM stock_lots
-      WHERE expected_at IS NULL AND quality = 0 AND warehouse IN (2, 5, 14) GROUP BY product_id),
-m AS (
-  SELECT s.order_no, s.line_no, s.item_id, s.name, cat.invoice_name, s.quantity, cat.product_id, cat.family_id, cat.stop, t.sched,
-    CASE WHEN cat.product_id IS NOT NULL
-         THEN CAST(coalesce(f.free, 0) + coalesce(cat.buildable, 0) AS DECIMAL(18,3)) END AS available
-  FROM s LEFT JOIN catalog cat ON cat.sku = lpad(s.sku, 12, '0')
-  LEFT JOIN f ON f.product_id = cat.product_id
-  LEFT JOIN t ON t.order_no = s.order_no AND t.item_id = s.item_id),
-v AS (
-  SELECT order_no, item_id, value AS variant FROM (
-    SELECT *, row_number() OVER (PARTITION BY order_no, item_id ORDER BY pos, value NULLS LAST) AS rn
-    FROM line_attrs WHERE name = 'СвойствоКорзины#SKU_NAME') WHERE rn = 1),
-k AS (
-  SELECT m.order_no, m.line_no,
-    translate(concat_ws(' ', coalesce(m.invoice_name, m.name), v.variant), '?', 'Ø') AS label,
-    CASE WHEN m.product_id IS NULL THEN 2
-         WHEN m.quantity <= m.available THEN CASE WHEN coalesce(m.family_id = 110021, false) THEN 15 ELSE 1 END
-         WHEN m.stop IS NOT NULL THEN 11
-         WHEN m.sched IS NOT NULL THEN 1 ELSE 6 END AS code,
-    CASE WHEN m.product_id IS NOT NULL AND NOT (m.quantity <= m.available) THEN m.sched END AS schedule
-  FROM m LEFT JOIN v ON v.order_no = m.order_no AND v.item_id = m.item_id),
-st AS (
-  SELECT *, CASE WHEN code IN (1, 15) AND schedule IS NULL THEN 'reserved'
-                 WHEN schedule IS NOT NULL THEN 'incoming' ELSE 'missing' END AS status FROM k)
-SELECT order_no,
-  coalesce(string_agg(label, chr(10) ORDER BY line_no, label NULLS FIRST) FILTER (WHERE status = 'reserved'), '') AS reserved,
-  coalesce(string_agg(label, chr(10) ORDER BY line_no, label NULLS FIRST) FILTER (WHERE status = 'incoming'), '') AS incoming,
-  coalesce(string_agg(label, chr(10) ORDER BY line_no, label NULLS FIRST) FILTER (WHERE status = 'missing'), '') AS missing
-FROM st GROUP BY order_no
-"""

@@ -8,10 +8,9 @@ Catalyst plans like the DataFrame jobs.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from pyspark.sql import functions as F
-
 from ordermill.operators import catalog, orders, parties, reports
 from ordermill.sources.tables import TABLE_NAMES, Tables
 
@@ -29,14 +28,17 @@ SQL_FUNCTIONS = (
 
 def register_sql(spark: SparkSession, root: str) -> list[str]:
     """Register tables, views and functions; return the view names."""
-    import os
-
     t = Tables(spark, root)
     names = []
     for name in TABLE_NAMES:
-        if os.path.exists(os.path.join(root, f"{name}.parquet")) or "://" in root:
-            getattr(t, name).createOrReplaceTempView(name)
-            names.append(name)
+        try:
+            table = getattr(t, name)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue  # a folder need not hold every table
+        table.createOrReplaceTempView(name)
+        names.append(name)
     views = {
         "active_orders_view": orders.active_orders(t.shop_orders, t.order_attrs),
         "order_labels_view": orders.label_outcomes(t.shop_orders),
@@ -44,11 +46,9 @@ def register_sql(spark: SparkSession, root: str) -> list[str]:
         "dealer_goods_view": catalog.import_or_dealer_goods(t.catalog),
         "order_sync_coverage_view": catalog.order_sync_coverage(t.order_lines, t.catalog),
         "personal_buyers_view": parties.personal_buyers(t.shop_orders, t.order_attrs, t.web_buyers),
-        # The first number of each gap, and the same as one comma list.
+        "synced_catalog_view": catalog.synced_catalog(t.catalog),
+        # The first number of each gap.
         "missing_order_ids_view": reports.missing_order_ids(t.shop_orders),
-        "missing_order_list_view": reports.missing_order_ids(t.shop_orders).agg(
-            F.array_join(F.transform(F.array_sort(F.collect_list("missing")), lambda x: x.cast("string")), ",")
-            .alias("missing")),
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)

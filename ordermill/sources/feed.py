@@ -145,8 +145,12 @@ def repair_report(files: DataFrame) -> DataFrame:
 
 def documents(files: DataFrame) -> DataFrame:
     """One row per document of every parseable file: file_id, site, received_at, doc_pos, doc."""
-    p = parse(repair(files)).where("parseable")
-    return (p.select("file_id", "site", "received_at",
+    return documents_of(parse(repair(files)))
+
+
+def documents_of(parsed: DataFrame) -> DataFrame:
+    """:func:`documents` of files that are parsed already."""
+    return (parsed.where("parseable").select("file_id", "site", "received_at",
                      F.posexplode(F.col(f"parsed.{DOC_TAG}")).alias("_p", "doc"))
             .withColumn("doc_pos", (F.col("_p") + 1).cast("int")).drop("_p"))
 

@@ -5,7 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import Row
+from pyspark.sql import functions as F
+
 from ordermill.operators import documents
+from ordermill.plans import billing
 from ordermill.sources.tables import Tables
 
 LINE = "struct<position int, product_id bigint, name string, unit_code int, quantity decimal(18,3)>"
@@ -43,3 +47,43 @@ def test_printed_invoices_name_bank_signatory_and_manager(spark, small):
         invoice = printed[form.invoice_no]
         assert form.bank_details == invoice.bank_details and form.total_words == invoice.total_words
         assert [";".join(row[1]) for row in form.cells] == [x.name or "" for x in invoice.lines]
+
+
+def test_item_lists_follow_the_allocation(spark, small):
+    t = Tables(spark, small)
+    tables = (t.shop_orders, t.order_lines, t.line_attrs, t.catalog, t.stock_lots)
+    listed = {r.order_no: r for r in documents.item_status_lists(*tables).collect()}
+    verdicts = billing.classify_lines(*tables).collect()
+    waiting = {(r.order_no, r.line_no) for r in verdicts if r.schedule is not None}
+    unscheduled = [r for r in verdicts if r.schedule is None]
+    names = {}
+    for r in verdicts:
+        names[r.order_no] = names.get(r.order_no, 0) + 1
+    assert set(listed) == set(names)
+    rows = {o: [x.split("\n") if x else [] for x in (r.reserved, r.incoming, r.missing)] for o, r in listed.items()}
+    assert {o: sum(map(len, x)) for o, x in rows.items()} == names
+    assert sum(len(x[1]) for x in rows.values()) == len(waiting)
+    # No more is reserved of a product than was free.
+    shown = sum(len(x[0]) for x in rows.values())
+    in_stock = sum(r.code in (1, 15) for r in unscheduled)
+    assert 0 < shown <= in_stock
+
+
+def test_two_orders_do_not_share_the_last_piece(spark, small):
+    t = Tables(spark, small)
+    q = Decimal
+
+    def like(table, rows):
+        """Rows with the columns given, all others NULL."""
+        fields = {f.name: f.dataType for f in table.schema}
+        given = spark.createDataFrame(rows)
+        return given.select(*[(F.col(c) if c in given.columns else F.lit(None)).cast(k).alias(c) for c, k in fields.items()])
+
+    at = dt.datetime(2017, 1, 1)
+    orders = like(t.shop_orders, [Row(order_no=n, doc_id=n, outcome=0, loaded_at=at) for n in (1, 2)])
+    lines = like(t.order_lines, [Row(order_no=n, line_no=1, item_id="7", name="Насос: 000000000042", quantity=q(1)) for n in (1, 2)])
+    goods = like(t.catalog, [Row(sku="000000000042", product_id=5, invoice_name="Насос", unit_code=796, version=1, active=True)])
+    lots = like(t.stock_lots, [Row(lot_id=1, product_id=5, warehouse=2, quality=0, note="", on_hand=q(1), reserved=q(0))])
+    got = {r.order_no: (r.reserved, r.missing) for r in
+           documents.item_status_lists(orders, lines, t.line_attrs.limit(0), goods, lots).collect()}
+    assert got == {1: ("Насос", ""), 2: ("", "Насос")}

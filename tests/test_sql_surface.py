@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 from ordermill.plans.sql import register_sql
+from ordermill.sources.tables import Tables
 
 
 def test_register_sql(spark, small):
@@ -11,4 +14,14 @@ def test_register_sql(spark, small):
     row = spark.sql("SELECT digits_only('77-00 1') AS d, pad_sku(' 42') AS s, is_created(11) AS c").first()
     assert (row.d, row.s, row.c) == ("77001", "000000000042", True)
     n = spark.sql("SELECT count(*) AS n FROM order_labels_view WHERE is_created(outcome)").first().n
-    assert n >= 0
+    assert n == Tables(spark, small).shop_orders.where("outcome in (1, 2, 6, 7, 10, 11, 13, 15)").count() > 0
+    assert spark.sql("SELECT * FROM synced_catalog_view WHERE version <> 1 OR product_id IS NULL").isEmpty()
+
+
+def test_a_folder_may_lack_a_table(spark, small, tmp_path):
+    """The views need their own tables only."""
+    for p in os.listdir(small):
+        if not p.startswith("staff"):
+            os.symlink(os.path.join(small, p), tmp_path / p)
+    names = register_sql(spark, str(tmp_path))
+    assert "staff" not in names and "invoices" in names
