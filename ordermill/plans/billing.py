@@ -56,8 +56,9 @@ def classify_lines(orders: DataFrame, lines: DataFrame, line_attrs: DataFrame, c
     quantity.  Unmatched → 2; enough → 1 (15 for slow assembly); short and
     stop-listed → 11 (overwrites); short with a schedule → 1; otherwise 6.
     """
-    # The schedule attribute is read in the same pass over line attributes as the SKU.
-    pl = stock.pending_lines(orders, lines, line_attrs, catalog, {"_sched": rules.TIME_QNT_ATTR})
+    # The schedule and the variant are read in the same pass over line attributes as the SKU.
+    pl = stock.pending_lines(orders, lines, line_attrs, catalog,
+                             {"_sched": rules.TIME_QNT_ATTR, "variant": rules.SKU_NAME_ATTR})
     free = stock.billing_stock(lots)
     j = pl.join(free, "product_id", "left")
     matched = F.col("product_id").isNotNull()
@@ -73,7 +74,7 @@ def classify_lines(orders: DataFrame, lines: DataFrame, line_attrs: DataFrame, c
     short = matched & ~enough
     return j.select("order_no", "line_no", "item_id", "product_id", "quantity", "cat_unit", "family_id",
                     "vendor_id", "name", "unit_code", "cat_name", "list_price", "is_dealer", "prod_discount", "sku",
-                    "available", code.cast("int").alias("code"),
+                    "variant", "cat_version", "available", code.cast("int").alias("code"),
                     (matched & ~enough & F.col("stop").isNotNull()).alias("overwrite"),
                     F.when(short, F.col("_sched")).alias("schedule"))
 
@@ -314,6 +315,7 @@ def invoice_headers(outcomes: DataFrame, orders: DataFrame, attrs: DataFrame, li
     courier or schedule) the firm's owner; for other first-pass-1 orders
     without a schedule the robot; otherwise the duty manager.  Numbers
     continue each owner's yearly series; the amount is the web order's total.
+    An invoice that covers its order only in part is a ``draft`` for the manager.
     """
     created = outcomes.where(F.col("outcome").isin(list(rules.CREATED_CODES)))
     sched = classified.groupBy("order_no").agg(F.max(F.col("schedule").isNotNull()).alias("has_schedule"))
@@ -344,7 +346,7 @@ def invoice_headers(outcomes: DataFrame, orders: DataFrame, attrs: DataFrame, li
         F.lit(as_of).cast("date").alias("invoice_date"), F.col("amount").cast("decimal(19,4)").alias("amount"),
         vat_rate.cast("int").alias("vat_rate"), is_dealer.alias("is_dealer"), F.lit(True).alias("is_internet"),
         "first_code", "outcome", "automatic", "courier", "has_comment", F.col("has_schedule").alias("has_schedule"),
-        "terms", "info", "carrier", "lead_time", "payer", "overflow")
+        "terms", "info", "carrier", "lead_time", "payer", "overflow", (F.col("outcome") != CODE_COMPLETE).alias("draft"))
 
 
 def number_invoices(headers: DataFrame, invoices: DataFrame, as_of) -> DataFrame:
@@ -386,12 +388,15 @@ DEFAULT_UNIT = rules.PIECE_UNIT
 IN_STOCK_TEXT = "в наличии"
 
 
-def invoice_line_drafts(headers: DataFrame, lines: DataFrame, line_attrs: DataFrame, catalog: DataFrame,
-                        firms: DataFrame, classified: DataFrame) -> DataFrame:
+def invoice_line_drafts(headers: DataFrame, attrs: DataFrame, firms: DataFrame, classified: DataFrame) -> DataFrame:
     """Invoice lines per new invoice: position, product, catalog name and unit (site name
-    and unit for unmatched lines), quantity, prices, and the schedule or "in stock"."""
+    and unit for unmatched lines), quantity, prices, and the schedule or "in stock".
+    Orders paid online carry the names that print on the fiscal receipt."""
     fterms = invoicing.firm_terms(firms).select("firm_id", F.col("firm_disc").alias("_fd"))
-    h = headers.select("order_no", "invoice_no", "firm_id", "vat_rate").join(fterms, "firm_id", "left")
+    online = (attr_values(attrs, {"payment_id": rules.PAYMENT_ID_ATTR})
+              .select("order_no", (F.col("payment_id") == rules.FISCAL_PAYMENT_ID).alias("_online")))
+    h = (headers.select("order_no", "invoice_no", "firm_id", "vat_rate").join(fterms, "firm_id", "left")
+         .join(online, "order_no", "left"))
     j = classified.join(h, "order_no", "inner")
     prod_disc = F.when(F.coalesce("is_dealer", F.lit(False)), F.coalesce("prod_discount", F.lit(0))).otherwise(0)
     disc = F.least(F.coalesce("_fd", F.lit(0)), prod_disc)
@@ -401,7 +406,8 @@ def invoice_line_drafts(headers: DataFrame, lines: DataFrame, line_attrs: DataFr
         Window.partitionBy("invoice_no").orderBy("line_no")))
     return numbered.select(
         "invoice_no", "order_no", "line_no", F.col("position").cast("int"), "product_id",
-        F.when(matched, F.col("cat_name")).otherwise(F.col("name")).alias("name"),
+        F.when(F.col("_online"), documents.fiscal_name(F.col("variant")))
+        .when(matched, F.col("cat_name")).otherwise(F.col("name")).alias("name"),
         F.coalesce(F.when(matched, F.col("cat_unit")), F.col("unit_code"), F.lit(DEFAULT_UNIT)).alias("unit_code"),
         "quantity", F.when(matched, net).alias("net_price"), F.when(matched, gross).alias("gross_price"),
         (-disc).cast("int").alias("discount"),
@@ -475,7 +481,7 @@ def bill_orders(t, as_of: dt.datetime) -> dict[str, DataFrame]:
     classified, allocated, outcomes, headers = (core["classified"], core["allocated"], core["outcomes"],
                                                 core["headers"])
     new_firms, new_contacts = core["new_firms"], core["new_contacts"]
-    drafts = invoice_line_drafts(headers, t.order_lines, t.line_attrs, t.catalog, t.firms, classified)
+    drafts = invoice_line_drafts(headers, t.order_attrs, t.firms, classified)
     held = withheld_invoices(headers)
     # Customer messages are decided on the final outcome and the new invoices.
     new_inv = headers.select("invoice_no", "order_no", "firm_id", "contact_id", "owner", "amount",

@@ -501,8 +501,7 @@ def withheld_invoices(spark: SparkSession, root: str) -> DataFrame:
 def invoice_line_drafts(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     core = _core(spark, root)
-    return billing.invoice_line_drafts(core["headers"], t.order_lines, t.line_attrs, t.catalog, t.firms,
-                                       core["classified"])
+    return billing.invoice_line_drafts(core["headers"], t.order_attrs, t.firms, core["classified"])
 
 
 def billing_audit_log(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.words import integer_words
 from ordermill.operators.catalog import matched_lines
-from ordermill.operators.orders import route_orders, valid_orders
+from ordermill.operators.orders import payment_flags, route_orders, valid_orders
 from ordermill.plans import billing, ingest, jobs
 from ordermill.sources.tables import Tables
 
@@ -56,3 +56,17 @@ def test_skus_match_however_they_are_padded(spark, small):
 @pytest.mark.parametrize("number, words", [(10 ** 12, "один триллион"), (2 * 10 ** 12 + 5, "два триллиона пять"), (10 ** 15, None)])
 def test_large_numbers_in_words(spark, number, words):
     assert spark.range(1).select(integer_words(F.lit(number))).first()[0] == words
+
+
+def test_invoice_lines_of_online_orders_carry_receipt_names(spark, medium):
+    t = Tables(spark, medium)
+    core = billing.billing_core(t, jobs.latest_load(spark, medium))
+    online = {r.order_no for r in payment_flags(t.shop_orders, t.order_attrs).where("fiscal").collect()}
+    receipts = {}
+    for r in jobs.fiscal_names(spark, medium).collect():
+        receipts.setdefault((r.order_no, r.line_no), set()).add(r.fiscal_name)
+    lines = billing.invoice_line_drafts(core["headers"], t.order_attrs, t.firms, core["classified"]).collect()
+    paid = [r for r in lines if r.order_no in online]
+    assert paid and all(r.name in receipts[r.order_no, r.line_no] for r in paid)
+    assert any(r.name not in receipts[r.order_no, r.line_no] for r in lines if r.order_no not in online)
+    assert core["headers"].where("draft <> (outcome <> 1)").isEmpty()
