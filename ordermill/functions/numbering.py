@@ -24,7 +24,8 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "rn") -> D
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    out = tagged.withColumn("_part", part).join(offsets, "_part", "inner")
+    # One row per partition of the sort: without the hint every row would be shuffled to meet it.
+    out = tagged.withColumn("_part", part).join(F.broadcast(offsets), "_part", "inner")
     return (out.withColumn(name, (F.col("_off") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + 1)
                            .cast("bigint"))
             .drop("_mid", "_part", "_off"))
