@@ -55,11 +55,15 @@ def test_similar_documents_match_all_pairs(docs):
 
 
 def test_lines_match_all_pairs(docs):
-    seen, want = [], {}
+    seen, same, want = [], set(), {}
     for i, text, *_ in made_up_documents():
         want[i] = []
         for no, line in enumerate((text or "").split("\n")):
-            if len(_words(line)) >= 5:
+            if 0 < len(_words(line)) < 5:
+                if line in same:
+                    want[i].append(no)
+                same.add(line)
+            elif _words(line):
                 own = set(_words(line))
                 if any(len(own & x) >= 0.8 * len(own | x) for x in seen):
                     want[i].append(no)
@@ -71,6 +75,16 @@ def test_lines_match_all_pairs(docs):
         assert rows[i].text == left and rows[i].h == "x"
 
 
+def test_short_lines_and_scripts_without_spaces(spark):
+    # made up for the test
+    chinese, thai = "今天早上我们在河边看见了三只白色的大鸟", "เมื่อเช้านี้เราเห็นนกสีขาวตัวใหญ่สามตัวอยู่ริมแม่น้ำใกล้บ้าน"
+    other = "ร้านอาหารแห่งใหม่เปิดให้บริการทุกวันยกเว้นวันจันทร์และวันหยุดราชการ"
+    rows = [(1, f"All rights reserved.\n* * *\n{chinese}\n{thai}\nกา"), (2, "All rights reserved.\nAll rights\n* * *\n\nกา"),
+            (3, f"{chinese}。\n{chinese.replace('三', '四')}\n{thai.replace('สาม', 'สี่')}\n{other}\n{thai}")]
+    got = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.removed_lines for r in got] == [[], [0, 4], [0, 1, 2, 4]]
+
+
 def test_mixture_reads_every_document_and_keeps_to_the_limit(spark, docs):
     rows = mix_sources(docs, max_repeats=2.0, block_tokens=500).toPandas()
     assert set(rows.doc_id) == {r[0] for r in made_up_documents()}
