@@ -27,9 +27,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without lines that an earlier document has; those with nothing left go."""
+    """Documents without lines that an earlier document has; those that lose lines and have no word left go."""
     left = dedup_lines(docs.select(COLUMNS))
-    emptied = (F.size("removed_lines") > 0) & ~F.col("text").rlike(r"\S")
+    emptied = (F.size("removed_lines") > 0) & ~F.col("text").rlike(r"[\p{L}\p{N}]")
     return left.where(~F.coalesce(emptied, F.lit(False))).withColumn("n_chars", F.char_length("text").cast("long")).select(COLUMNS)
 
 
