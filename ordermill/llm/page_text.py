@@ -21,6 +21,8 @@ INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as prose.
 HIDDEN = frozenset("head script style noscript template title svg select textarea iframe object button".split())
+#: Elements that may stand in a head; anything else ends a head whose closing tag is left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 
 _NAMES = re.compile(r"[a-z]+")
 _CUT_OFF = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
@@ -46,7 +48,12 @@ class Blocks(HTMLParser):
             self.found.append((tuple(sorted(x for x, n in self._marks.items() if n)), text, self._linked))
         self._text, self._linked = [], 0
 
+    def _in_head(self) -> bool:
+        return bool(self._open) and self._open[-1][0] == "head"
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or tag not in IN_HEAD and self._in_head():
+            self._close("head")
         if tag not in INLINE:
             self._end_block()
             if tag == "p" or tag == "li":  # these end an open element of their kind
@@ -82,6 +89,8 @@ class Blocks(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
+        if self._in_head() and data.strip():
+            self._close("head")
         if not self._hidden:
             self._text.append(data)
             self._linked += len(data) if self._links else 0

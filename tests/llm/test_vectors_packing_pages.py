@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.llm.packing import Bins, pack_documents
-from ordermill.llm.page_text import extract_text
+from ordermill.llm.page_text import Blocks, extract_text
 from ordermill.llm.vector_dedup import near_vectors
 from ordermill.llm.vector_search import nearest_vectors
 
@@ -90,3 +90,14 @@ def test_main_text_leaves_the_rest_of_the_page_out(spark):
     out = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, text int")).orderBy("page_id").collect()
     assert [r.text for r in out] == ["A title First & best words. Then more of it.", "", "", ""]
     assert out[0].n_chars == len(out[0].text) and out[1].n_chars == 0
+
+
+@pytest.mark.parametrize("start", ["<body>", "", "<body><main>"])
+def test_a_head_may_lack_its_closing_tag(start):
+    # made up for the test
+    head = "<!doctype html><html><head><meta charset=utf-8><title>T</title><noscript><img src=x>Switch it on</noscript><style>p{}</style>"
+    for closing in ("", "</head>"):
+        found = Blocks(f"{head}{closing}{start}<article><p>First words.<p>More of them.</article>").found
+        assert [text for _, text, _ in found] == ["First words.", "More of them."]
+        assert all("head" not in marks for marks, *_ in found)
+    assert [text for _, text, _ in Blocks(f"{head}Plain words").found] == ["Plain words"]
