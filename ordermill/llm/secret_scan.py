@@ -10,12 +10,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Long unbroken strings, and shorter ones that are assigned to a telling name.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/=_-]{16,}|(?<=[=:] )[^\s\"']{8,}|(?<=[=:] [\"'])[^\s\"']{8,}|(?<=[=:])[^\s\"'/]{8,}")
+#: Long unbroken strings, and shorter ones that are assigned to a telling name.  "=" belongs to them only as padding at
+#: the end, else it stands between a name and its value; a value in a URL also ends where "&" starts the next name.
+CANDIDATE = re.compile(r"""(?:[A-Za-z0-9+/_-]{16,}|(?:(?<=[=:]\ )|(?<=[=:]\ ["'])|(?<=[=:]["']))[^\s"'=]{8,}
+                           |(?<=[=:])(?:(?!&[\w.-]+=)[^\s"'/=]){8,})(?:={1,2}(?!["']?[\w+/=-]))?""", re.VERBOSE)
 SECRET_WORDS = frozenset("token secret password passwd pwd pass key apikey auth bearer credential credentials private access".split())
 DIGEST_WORDS = frozenset("commit sha md5 sha1 sha256 checksum digest hash revision blob tree etag uuid guid id build version".split())
 FEATURES = ("length", "digits", "capitals", "signs", "changes", "hex", "variety", "vowels", "repeats", "dictionary",
-            "in_path", "assigned", "quoted", "secret_word", "digest_word")
+            "in_path", "assigned", "quoted", "secret_word", "digest_word", "names_value")
 
 _WORD = re.compile(r"[A-Za-z]+")
 
@@ -46,7 +48,8 @@ def describe(text: str, start: int, end: int, words: frozenset[str]) -> list[flo
             sum(a == b for a, b in zip(found, found[1:])) / n, dictionary_share(found, words),
             float(found.count("/") > 1 or before[-1:] in ("/", "\\", ".", "@") or text[end:end + 1] in ("/", "\\", "@")),
             float(before.rstrip(" \"'")[-1:] in ("=", ":")), float(before[-1:] in ("\"", "'")),
-            float(bool(near & SECRET_WORDS)), float(bool(near & DIGEST_WORDS))]
+            float(bool(near & SECRET_WORDS)), float(bool(near & DIGEST_WORDS)),
+            float(found[-1] == "=" and text[end:end + 1] in ("\"", "'") or text[end:end + 3].lstrip(" \"'")[:1] == "=")]
 
 
 class Forest:
@@ -114,7 +117,8 @@ def made_up_findings(words: list[str], count: int = 4000, seed: int = 8) -> pd.D
                           chars(alphabet, int(draw.integers(10, 20)))])
             name = pick(sorted(SECRET_WORDS))
             name = pick([name, name.upper(), f"api_{name}", f"{pick(words)}_{name}"])
-            lead = pick([f'{name} = "', f"{name}='", f"{name}: ", f"{name}=", f"{name} "])
+            lead = pick([f'{name} = "', f"{name}='", f"{name}: ", f"{name}=", f"{name} ", f"\n{pick(words)}_{name}=".upper(),
+                         f"https://{pick(words)}.example/{pick(words)}?{pick(words)}=1&{name}=", "", "", "\n"])
         else:
             value, lead = pick([
                 (hexed, f"{pick(sorted(DIGEST_WORDS))}{pick([' ', ': ', '='])}"),
@@ -125,9 +129,12 @@ def made_up_findings(words: list[str], count: int = 4000, seed: int = 8) -> pd.D
                 (pick("xX*0a") * int(draw.integers(16, 40)), pick(["token = ", "password: ", ""])),
                 (pick(["your-token-goes-here", "example-secret-value", "insert_password_here"]), pick(["token = ", 'secret = "'])),
                 (pick(["-", "=", "_"]) * int(draw.integers(16, 60)), ""),
+                ("_".join([*(pick(words) for _ in range(int(draw.integers(1, 4)))), pick(sorted(SECRET_WORDS))]).upper(), pick(["", "\n", "export "])),
+                ("_".join(pick(words) for _ in range(3)), f"\n{pick(words)}_{pick(words)}=".upper()),
                 (pick(words) * 3 + pick(words) * 2, "")])
         start = f"{prose(4)} {lead}"
-        out.append((f"{start}{value}{pick(['', chr(34)]) if lead else ''} {prose(3)}", len(start), len(start) + len(value), secret))
+        after = f"={chars(alphabet, 24)}" if value.isupper() and "_" in value and not secret else pick(["", chr(34)]) if lead.strip() else ""
+        out.append((f"{start}{value}{after} {prose(3)}", len(start), len(start) + len(value), secret))
     return pd.DataFrame(out, columns=["text", "start", "end", "secret"])
 
 

@@ -128,6 +128,17 @@ def test_secrets_are_found_and_digests_are_not(spark):
     assert [(r.doc_id, r.start, r.length) for r in found] == [(1, 13, 40)]
 
 
+def test_secrets_start_after_their_name_or_have_none(spark):
+    # made up for the test: random strings that open nothing
+    mixed, padded, short = "q7RzT2mXw9LkB4vNc8YpH3sJd6Gf", "Zk3vQ9xTm1Lr8WcYb5NhPd2Sg7Jf4Ka6Ue0RiXo9Bt==", "x9Kq2LmZ7w"
+    texts = [(f"DEBUG=1\nSERVICE_ACCESS_TOKEN={mixed}\nMODE=fast", mixed), (f"API_SECRET={padded}\n", padded),
+             (f"see https://shop.example/list?page=2&access_token={mixed}&sort=up now", mixed),
+             (f"url: https://shop.example/list?password={short}&sort=up now", short), (f"DB_PASSWORD='{short}'", short),
+             (f"it was {mixed} all along", mixed), (f"it was {padded} all along", padded)]
+    found = find_secrets(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.start, r.length) for r in found) == [(i, t.index(x), len(x)) for i, (t, x) in enumerate(texts)]
+
+
 def test_empty_tables_give_no_rows(spark):
     none = spark.createDataFrame([], SCHEMA)
     for operator in (similar_documents, dedup_lines, mix_sources, shard_documents, find_secrets):
