@@ -85,6 +85,15 @@ def test_short_lines_and_scripts_without_spaces(spark):
     assert [r.removed_lines for r in got] == [[], [0, 4], [0, 1, 2, 4]]
 
 
+def test_lines_of_rows_that_share_an_id_or_have_none(spark):
+    # made up for the test
+    a, b = "one two three four five six seven eight nine ten", "red green blue black white brown pink grey gold"
+    rows = [(7, f"{a}\n{b}"), (7, f"{a} eleven\n{b} teal"), (8, f"{a} twelve\n{b} plum"), (None, f"{a} zero\nonly here"), (None, f"{a} zero")]
+    got = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    left = sorted((r.doc_id or 0, r.text) for r in got)
+    assert left == [(0, ""), (0, f"{a} zero\nonly here"), (7, ""), (7, b), (8, "")]
+
+
 def test_mixture_reads_every_document_and_keeps_to_the_limit(spark, docs):
     rows = mix_sources(docs, max_repeats=2.0, block_tokens=500).toPandas()
     assert set(rows.doc_id) == {r[0] for r in made_up_documents()}
