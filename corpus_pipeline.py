@@ -34,13 +34,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of near-duplicates: the one with the smallest id.
+    """One document of every group of near-duplicates: the one with the smallest id, or the first without an id.
 
-    Of rows that repeat an id, one stays.
+    Rows that repeat an id are documents of their own: one goes only if its text is like another's.
     """
-    groups = similar_documents(docs).where("kept").select("doc_id").distinct()
-    nameless = docs.where("doc_id is null")
-    return docs.join(groups, "doc_id").dropDuplicates(["doc_id"]).select(COLUMNS).unionByName(nameless.select(COLUMNS))
+    # written once, as a row's number may differ each time it is computed
+    rows = stage(docs.select(COLUMNS).withColumn("_row", F.monotonically_increasing_id()))
+    groups = similar_documents(rows, "_row").select(F.col("doc_id").alias("_row"), "group_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = rows.select("doc_id", "_row").join(groups, "_row").groupBy("group_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row").select(COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

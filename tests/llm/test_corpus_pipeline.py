@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import drop_repeated_lines
+from corpus_pipeline import drop_repeated_lines, keep_one_of_each_group
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -12,3 +12,10 @@ def test_copies_leave_no_fragments(spark):
     rows = [(1, text), (2, text), (3, f"{text}\nOnly here."), (4, "* * *"), (5, None)]
     left = drop_repeated_lines(spark, spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], SCHEMA), "").collect()
     assert {r.doc_id: r.text for r in left} == {1: text, 3: "* * *\nOnly here.", 4: "* * *", 5: None}
+
+
+def test_documents_that_share_an_id_are_judged_by_their_texts(spark):
+    a, b, c = ("the river runs past the old mill in spring", "nobody had read the letters in the drawer", "a train leaves for the coast at noon")
+    rows = [(5, a), (5, b), (5, b), (3, a), (None, a), (None, c), (None, c)]
+    left = keep_one_of_each_group(spark, spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], SCHEMA), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, c), (3, a), (5, b)]
