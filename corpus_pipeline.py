@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.jaccard_join import similar_documents
-from ordermill.llm.language import UNKNOWN, identify_languages
+from ordermill.llm.language import UNKNOWN, guess_language, held_out, learn_languages
 from ordermill.llm.line_dedup import dedup_lines
 from ordermill.llm.mixing import mix_sources
 from ordermill.llm.packing import pack_documents
@@ -21,8 +21,14 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language is recognised, with that language; null texts and texts without letters go."""
-    found = identify_languages(docs.select(COLUMNS))
+    """Documents whose language is recognised, with that language; null texts and texts without letters go.
+
+    Stops with an error if there are texts, but none to learn a language from.
+    """
+    model = learn_languages(docs.where(~held_out()))
+    if not model.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no language can be learned: no document outside the held-out quarter has both a text and a lang value")
+    found = guess_language(model, docs.select(COLUMNS))
     return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).select(COLUMNS)
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import drop_repeated_lines, keep_one_of_each_group
+import pytest
+
+from corpus_pipeline import drop_repeated_lines, keep_known_languages, keep_one_of_each_group
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -19,3 +21,10 @@ def test_documents_that_share_an_id_are_judged_by_their_texts(spark):
     rows = [(5, a), (5, b), (5, b), (3, a), (None, a), (None, c), (None, c)]
     left = keep_one_of_each_group(spark, spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], SCHEMA), "").collect()
     assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, c), (3, a), (5, b)]
+
+
+def test_a_corpus_without_languages_is_not_dropped_silently(spark):
+    docs = spark.createDataFrame([(i, "some words", None, "s", 10) for i in range(9)], SCHEMA)
+    with pytest.raises(ValueError, match="no language"):
+        keep_known_languages(spark, docs, "")
+    assert keep_known_languages(spark, docs.limit(0), "").count() == 0
