@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.llm.byte_pairs import encode_documents
+from ordermill.llm.infill import infill_documents, restore
 from ordermill.llm.jaccard_join import similar_documents
 from ordermill.llm.language import held_out, identify_languages
 from ordermill.llm.line_dedup import dedup_lines
@@ -67,3 +69,19 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that share four fifths of their five-word shingles, as groups."""
     return similar_documents(read_table(spark, folder, "documents"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many byte-pair tokens each document has, and checksums of the tokens and of the text decoded from them."""
+    docs = encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, and checksums of the result and of the text restored from it."""
+    return (infill_documents(read_table(spark, folder, "documents"))
+            .withColumn("restored_sha256", F.sha2(restore("output", "form"), 256))
+            .withColumn("output_sha256", F.sha2("output", 256))
+            .select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256"))

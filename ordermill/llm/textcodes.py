@@ -74,3 +74,13 @@ def shingles(text: str | None, words: int = 5) -> np.ndarray:
     for k in range(min(words, len(w))):
         total = total * np.uint64(_BASE) + w[k:k + n]
     return np.unique(mixed(total))
+
+
+def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` 64-bit codes, in order; none if there are fewer."""
+    if len(codes) < size:
+        return np.empty(0, np.uint64)
+    table = 1 << int(len(codes) + 1).bit_length()
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * _powers(_BASE, table)[:len(codes)], out=sums[1:])
+    return mixed((sums[size:] - sums[:-size]) * _powers(_INVERSE, table)[:len(codes) - size + 1])
