@@ -18,15 +18,8 @@ from ordermill.llm.textcodes import mixed, window_hashes
 
 #: What separates words, as a pattern; these are also the bytes at which ``bytes.split`` cuts.
 SPACE = r"[\x20\x09-\x0D]+"
-#: Bytes of tiles that are handed on at once.
-SPAN = 1 << 23
-
-
-def word_codes(text: str) -> np.ndarray:
-    """A number for each word of the text, equal for equal words."""
-    words = text.encode("utf-8", "surrogatepass").split()
-    seen: dict[bytes, int] = {}
-    return np.fromiter(map(seen.setdefault, words, range(len(words))), np.int32, len(words))
+#: Characters of text that are cut at once.
+SPAN = 1 << 22
 
 
 def reach(octave: int, least: int) -> int:
@@ -35,26 +28,45 @@ def reach(octave: int, least: int) -> int:
     return low if low >= least else min(max(least - q, q) for q in range(low, 2 * low))
 
 
-def tiles(codes: np.ndarray, least: int) -> Iterator[tuple[int, int, int, bytes]]:
-    """The parts of a text that may hold a run: ``octave, boundary, words before the boundary, word codes``.
+def word_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all texts as numbers, equal for equal words of one text, and where each text starts."""
+    codes, starts = [], [0]
+    for text in texts:
+        words = text.encode("utf-8", "surrogatepass").split()
+        seen: dict[bytes, int] = {}
+        codes.append(np.fromiter(map(seen.setdefault, words, range(starts[-1], starts[-1] + len(words))), np.int32, len(words)))
+        starts.append(starts[-1] + len(words))
+    return np.concatenate(codes), np.array(starts)
+
+
+def tiles(texts: list[str], least: int) -> Iterator[tuple[int, int, int, int, np.ndarray]]:
+    """The parts of texts that may hold a run: ``text, octave, boundary, words before the boundary, word codes``.
 
     For periods from 2^octave to twice that, boundaries stand ``reach`` words
     apart, so that every run has one.  A tile holds what tells how far the
-    words around its boundary repeat.  Tiles in which no block of half that
-    length comes back one period later are left out.
+    words around its boundary repeat.  It is left out if neither half of them comes
+    back one period later, or if all its words have a shorter period.
     """
-    n, octave = len(codes), 0
-    while 2 << octave <= n and n >= least:
+    codes, starts = word_codes(texts)
+    sizes, octave = np.diff(starts), 0
+    spread = mixed(codes.astype(np.uint64) + np.uint64(1))
+    while 2 << octave <= sizes.max() >= least:
         low, step = 1 << octave, reach(octave, least)
-        block = (step + 1) // 2
-        hashes = window_hashes(mixed(codes.astype(np.uint64) + np.uint64(1)), block)
-        later = np.concatenate([hashes[low:], np.zeros(2 * low, np.uint64)])
-        again = (sliding_window_view(later, low)[:len(hashes):block] == hashes[::block, None]).any(axis=1)
-        near = np.flatnonzero(again) * block // step
-        for at in (np.unique([near, near + 1]) * step).tolist():
-            if at < n:
-                start = max(0, at - step)
-                yield octave, at, at - start, codes[start:at + step + 2 * low].tobytes()
+        half = (step + 1) // 2
+        number = np.where(sizes >= max(2 * low, least), -(-(sizes - low) // step), 0)
+        text = np.repeat(np.arange(len(sizes)), number)
+        at = (np.arange(len(text)) - np.repeat(np.cumsum(number) - number, number)) * step
+        hashes = np.concatenate([window_hashes(spread, half), np.zeros(half + 2 * low, np.uint64)])
+        later = sliding_window_view(hashes, low)
+        right = starts[text] + at
+        left = np.maximum(right - half, 0)
+        again = ((later[right + low] == hashes[right, None]) | (later[left + low] == hashes[left, None])).any(axis=1)
+        for i, boundary in zip(text[again].tolist(), at[again].tolist()):
+            before, middle = min(boundary, step), int(starts[i]) + boundary
+            tile = codes[middle - before:min(int(starts[i + 1]), middle + step + 2 * low)]
+            next_same = int((tile[1:low] == tile[0]).argmax()) + 1 if low > 1 else 0
+            if not next_same or (tile[next_same:] != tile[:-next_same]).any():
+                yield i, octave, boundary, before, tile
         octave += 1
 
 
@@ -108,37 +120,24 @@ def periodic_runs(docs: DataFrame, text: str = "text", least: int = 12) -> DataF
 
     A run is a stretch of words with a smallest period q, at least ``least`` words and
     two periods long, that no neighbouring word extends.  Each text is cut into
-    overlapping tiles for every doubling of the period.  Tiles travel
-    and are solved on their own, equal texts once, so a long text is spread
-    over the cluster; what they find meets again by text and period,
-    where overlapping parts are joined.  ``runs`` is an array of ``start,
-    period, length`` in words, by start and period.
+    overlapping tiles for every doubling of the period, and each tile is
+    solved on its own, where the text is read.  Only the parts of runs that
+    tiles find travel: they meet by text and period, where overlapping
+    ones are joined.  ``runs`` is an array of ``start, period, length`` in
+    words, by start and period.
     """
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["text_md5", "octave", "boundary", "before", "codes"]
-        for batch in batches:
-            out, held = [], 0
-            for md5, body in batch.drop_duplicates("text_md5").itertuples(index=False):
-                for tile in tiles(word_codes(body), least):
-                    out.append((md5, *tile))
-                    held += len(tile[-1])
-                    if held > SPAN:
-                        yield pd.DataFrame(out, columns=columns)
-                        out, held = [], 0
-            if out:
-                yield pd.DataFrame(out, columns=columns)
-
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = [(md5, q, boundary + first, boundary + end)
-                   for md5, octave, boundary, before, codes in batch.itertuples(index=False)
-                   for q, first, end in repeats(octave, before, np.frombuffer(codes, np.int32), least)]
-            if out:
-                yield pd.DataFrame(out, columns=["text_md5", "period", "first", "end"])
+            batch = batch.drop_duplicates("text_md5")
+            for _, part in batch.groupby(batch.body.str.len().cumsum() // SPAN):
+                names = part.text_md5.tolist()
+                out = [(names[i], q, boundary + first, boundary + end)
+                       for i, octave, boundary, before, codes in tiles(part.body.tolist(), least)
+                       for q, first, end in repeats(octave, before, codes, least)]
+                if out:
+                    yield pd.DataFrame(out, columns=["text_md5", "period", "first", "end"])
 
     pieces = (docs.where(F.col(text).isNotNull()).select(F.md5(F.col(text)).alias("text_md5"), F.col(text).alias("body"))
-              .mapInPandas(cut, "text_md5 string, octave int, boundary long, before int, codes binary")
-              .dropDuplicates(["text_md5", "octave", "boundary"])
               .mapInPandas(solve, "text_md5 string, period long, first long, end long"))
     in_order = Window.partitionBy("text_md5", "period").orderBy("first")
     apart = F.col("first") > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
