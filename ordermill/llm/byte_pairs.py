@@ -6,7 +6,6 @@ import json
 import os
 import re
 import unicodedata
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cache
 from heapq import heappop, heappush
@@ -69,15 +68,10 @@ class Merges:
         paired = np.flatnonzero(first >= 0)
         paired = paired[np.argsort(first[paired], kind="stable")]
         active, cuts = np.unique(first[paired], return_index=True)
-        places = defaultdict(list, zip(active.tolist(), (x.tolist() for x in np.split(paired, cuts[1:]))))
+        places = dict(zip(active.tolist(), (x.tolist() for x in np.split(paired, cuts[1:]))))
         active, ids, size, rank_of = active.tolist(), self.byte_ids[letters].tolist(), self.size, self.rank.get
         before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
 
-        def add(rank: int, at: int) -> None:
-            if rank not in places:
-                heappush(active, rank)
-            places[rank].append(at)
-
         while active:
             rank = heappop(active)
             left, right, new = self.rules[rank]
@@ -88,10 +82,13 @@ class Merges:
                 ids[at], ids[gone] = new, -2
                 behind, ahead = before[at], after[gone]
                 after[at], before[ahead] = ahead, at
-                if ids[behind] >= 0 and (rank := rank_of(ids[behind] * size + new)) is not None:
-                    add(rank, behind)
-                if ids[ahead] >= 0 and (rank := rank_of(new * size + ids[ahead])) is not None:
-                    add(rank, at)
+                for place, a, b in ((behind, ids[behind], new), (at, new, ids[ahead])):
+                    if a >= 0 and b >= 0 and (rank := rank_of(a * size + b)) is not None:
+                        if rank in places:
+                            places[rank].append(place)
+                        else:
+                            places[rank] = [place]
+                            heappush(active, rank)
         left = np.array(ids, np.int32)
         left = left[left != -2]
         cuts = (4 * np.flatnonzero(left == -1)).tolist()
@@ -176,9 +173,12 @@ def decode(ids: str | Column, tokenizer: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def text(ids: pa.Array) -> pa.Array:
-        tokens = _merges(path)[0].tokens
-        token = lambda i: tokens[i] if i is not None and 0 <= i < len(tokens) else b""
-        return pa.array([b"".join(map(token, x.as_py() or ())).decode("utf-8", "replace") for x in ids], pa.string())
+        tokens = [*_merges(path)[0].tokens, b""]
+        flat = ids.values.fill_null(-1).to_numpy()
+        flat = np.where((flat < 0) | (flat >= len(tokens)), len(tokens) - 1, flat)
+        ends = ids.offsets.to_numpy().tolist()
+        return pa.array([b"".join(map(tokens.__getitem__, flat[a:b].tolist())).decode("utf-8", "replace")
+                         for a, b in zip(ends, islice(ends, 1, None))], pa.string())
 
     return text(ids)
 
