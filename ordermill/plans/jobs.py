@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import catalog as cat
 from ordermill.operators import orders as ords
-from ordermill.operators import documents, invoicing, messages, parties, reports, sellers, stock
+from ordermill.operators import baskets, documents, identities, invoicing, messages, parties, reports, sellers, stock
 from ordermill.functions import schedules
 from ordermill.plans import billing, ingest
 from ordermill.session import checkpoint_dir, materialize
@@ -472,6 +472,31 @@ def ingest_order_feed(spark: SparkSession, root: str) -> DataFrame:
                                     store_root(spark, root))
 
 
+# --- Customers ------------------------------------------------------------------------------
+
+def customer_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Which buyers, contacts and firms are one customer."""
+    t = _t(spark, root)
+    return identities.customer_identities(t.web_buyers, t.contacts, t.firms)
+
+
+def merge_duplicate_firms(spark: SparkSession, root: str) -> DataFrame:
+    """Merge firms with the same tax ids: store contacts and invoices with their master's
+    number and firms with their masters marked, published together, and return who went where."""
+    t = _t(spark, root)
+    plan = materialize(identities.merge_plan(t.firms, t.contacts, t.invoices))
+    _store_run(spark, root, "merge_duplicate_firms", latest_load(spark, root),
+               {"contacts": identities.move_to_masters(t.contacts, plan),
+                "invoices": identities.move_to_masters(t.invoices, plan), "firms": identities.mark_masters(t.firms, plan)})
+    return plan
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """The ten products most often ordered with each product."""
+    t = _t(spark, root)
+    return baskets.products_bought_together(t.order_lines, t.line_attrs, t.catalog)
+
+
 # --- Billing --------------------------------------------------------------------------------
 
 def classify_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -553,11 +578,7 @@ def bill_pending_orders(spark: SparkSession, root: str) -> DataFrame:
     batch, and return the outcome per order with its new invoice number."""
     as_of = latest_load(spark, root)
     out = billing.bill_orders(_t(spark, root), as_of)
-    target = store_root(spark, root) + "/billing"
-    bid = as_of.strftime("%Y%m%dT%H%M%S")
-    for name, df in out.items():
-        store.write_batch(df, target, name, bid)
-    store.commit(spark, target, bid, list(out))
+    _store_run(spark, root, "billing", as_of, out)
     return (out["outcomes"].join(out["invoices"].select("order_no", F.col("invoice_no").alias("new_invoice_no"),
                                                         "owner", "seller"), "order_no", "left"))
 
