@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import catalog as cat
 from ordermill.operators import orders as ords
-from ordermill.operators import baskets, documents, identities, invoicing, messages, parties, reports, sellers, stock
+from ordermill.operators import baskets, documents, fulfilment, identities, invoicing, messages, parties, reports, sellers, stock
 from ordermill.functions import schedules
 from ordermill.plans import billing, ingest
 from ordermill.session import checkpoint_dir, materialize
@@ -497,6 +497,18 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return baskets.products_bought_together(t.order_lines, t.line_attrs, t.catalog)
 
 
+def reconcile_fulfilment(spark: SparkSession, root: str) -> DataFrame:
+    """Goods ordered, invoiced and shipped per web order and product."""
+    t = _t(spark, root)
+    return fulfilment.reconcile_fulfilment(t.order_lines, t.line_attrs, t.catalog, t.invoices, t.goods_moves)
+
+
+def order_timelines(spark: SparkSession, root: str) -> DataFrame:
+    """The time of every stage of each web order."""
+    t = _t(spark, root)
+    return fulfilment.order_timelines(t.shop_orders, t.invoices, t.contact_log, t.goods_moves)
+
+
 # --- Billing --------------------------------------------------------------------------------
 
 def classify_lines(spark: SparkSession, root: str) -> DataFrame:
