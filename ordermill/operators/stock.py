@@ -142,23 +142,36 @@ def product_demand_vs_stock(orders: DataFrame, lines: DataFrame, line_attrs: Dat
 
 # --- Piece allocation -----------------------------------------------------------
 
+# Note on goods that are held for assembly and lie in no warehouse.
+ASSEMBLY = "assembly"
 
-def piece_pools(lots: DataFrame) -> DataFrame:
-    """Good free stock in warehouses 2 and 5, in fill order per product.
 
-    Warehouse 2 pools its lots per note (lot_id NULL); warehouse 5 lots stay
-    single.  Fill order: warehouse, empty note first, note, lot id.
+def piece_pools(lots: DataFrame, warehouses: tuple[int, ...] = (2, 5), catalog: DataFrame | None = None) -> DataFrame:
+    """Good free stock of the given warehouses, in fill order per product.
+
+    Warehouse 2 pools its lots per note (lot_id NULL); other lots stay
+    single.  Fill order: warehouse, empty note first, note, lot id.  With a
+    ``catalog``, what can be assembled of a product is its last pool, which has no warehouse.
     """
-    g = good_lots(lots).where(F.col("warehouse").isin(2, 5) & (F.col("free") > 0))
+    g = good_lots(lots).where(F.col("warehouse").isin(list(warehouses)) & (F.col("free") > 0))
     pooled = (g.where(F.col("warehouse") == 2).groupBy("product_id", "warehouse", "note")
               .agg(F.sum("free").alias("free")).withColumn("lot_id", F.lit(None).cast("bigint")))
     single = g.where(F.col("warehouse") != 2).select("product_id", "warehouse", "note", "free", "lot_id")
     pools = pooled.unionByName(single)
-    w = Window.partitionBy("product_id").orderBy(
-        "warehouse", (F.col("note") != "").cast("int"), "note", F.col("lot_id").asc_nulls_first())
+    if catalog is not None:
+        built = catalog.where("product_id is not null").groupBy("product_id").agg(F.max("buildable").alias("free")).where("free > 0")
+        pools = pools.unionByName(built.select("product_id", F.lit(None).cast("int").alias("warehouse"), F.lit(ASSEMBLY).alias("note"),
+                                               "free", F.lit(None).cast("bigint").alias("lot_id")))
+    w = Window.partitionBy("product_id").orderBy(F.col("warehouse").asc_nulls_last(), (F.col("note") != "").cast("int"), "note",
+                                                 F.col("lot_id").asc_nulls_first())
     return pools.withColumn("pool_no", F.row_number().over(w))
 
 
+def billing_pools(lots: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What billing counts as available, as pools: the billing warehouses, then assembly."""
+    return piece_pools(lots, rules.BILLING_WAREHOUSES, catalog)
+
+
 def allocate_demand(demand: DataFrame, pools: DataFrame,
                     orders_per_bucket: int = ORDERS_PER_BUCKET) -> DataFrame:
     """Serve ``demand`` (order_no, line_no, product_id, quantity) in (order_no, line_no)
@@ -294,9 +307,9 @@ def reserve_lines(orders: DataFrame, lines: DataFrame, line_attrs: DataFrame,
     return reserve_matched(pending_lines(orders, lines, line_attrs, catalog), lots)
 
 
-def allocate_matched(pending: DataFrame, lots: DataFrame) -> DataFrame:
+def allocate_matched(pending: DataFrame, lots: DataFrame, pools: DataFrame | None = None) -> DataFrame:
     """Allocate matched pending lines (order_no, line_no, product_id, quantity, cat_unit):
-    metre products from coils, others from warehouse 2 and 5 pools.
+    metre products from coils, others from ``pools``, by default those of warehouses 2 and 5.
 
     One row per line with ``method`` (length, piece or none), ``holds`` as
     array of struct(warehouse, note, lot_id, quantity) and ``short``.  The
@@ -312,7 +325,7 @@ def allocate_matched(pending: DataFrame, lots: DataFrame) -> DataFrame:
                                                 F.lit(None).cast("string").alias("note"),
                                                 h["lot_id"].alias("lot_id"), h["quantity"].alias("quantity")))
         .alias("holds"), "short")
-    pieces = allocate_demand(pl.where(matched & ~metre), piece_pools(lots)).select(
+    pieces = allocate_demand(pl.where(matched & ~metre), piece_pools(lots) if pools is None else pools).select(
         "order_no", "line_no", "product_id", F.lit("piece").alias("method"), "holds", "short")
     none = pl.where(~matched).select("order_no", "line_no", "product_id", F.lit("none").alias("method"),
                                      F.array().cast(hold).alias("holds"), F.lit(0).cast(QTY).alias("short"))
@@ -359,6 +372,15 @@ def less_holds(lots: DataFrame, held: DataFrame) -> DataFrame:
     return j.withColumn("reserved", (F.col("reserved") + taken).cast(QTY)).select(*lots.columns)
 
 
+def less_assembled(catalog: DataFrame, held: DataFrame) -> DataFrame:
+    """``catalog`` with what earlier holds leave to assemble of each product."""
+    taken = (held.where(F.col("warehouse").isNull() & F.col("lot_id").isNull())
+             .groupBy(F.col("product_id").alias("_held_id")).agg(F.sum("quantity").alias("_taken")))
+    left = F.greatest(F.col("buildable") - F.coalesce("_taken", F.lit(0)), F.lit(0)).cast(QTY)
+    return (catalog.join(taken, F.col("product_id") == F.col("_held_id"), "left")
+            .withColumn("buildable", F.when(F.col("_taken").isNull(), F.col("buildable")).otherwise(left)).select(*catalog.columns))
+
+
 # --- Incoming supply ---------------------------------------------------------------
 
 

@@ -164,7 +164,8 @@ def order_outcomes(orders: DataFrame, attrs: DataFrame, lines: DataFrame, line_a
     if classified is None:
         classified = materialize(classify_lines(orders, lines, line_attrs, catalog, lots))
     if allocated is None:
-        allocated = stock.allocate_matched(billable_lines(orders, attrs, buyers, invoices, classified), lots)
+        allocated = stock.allocate_matched(billable_lines(orders, attrs, buyers, invoices, classified), lots,
+                                           stock.billing_pools(lots, catalog))
     fp = first_pass(classified)
     totals = reconcile_order_totals(orders, lines).select("order_no", "equal")
     if party is None:
@@ -455,7 +456,8 @@ def billing_core(t, as_of: dt.datetime) -> dict[str, DataFrame]:
     classified = materialize(classify_lines(t.shop_orders, t.order_lines, t.line_attrs, t.catalog,
                                             t.stock_lots))
     allocated = stock.allocate_matched(
-        billable_lines(t.shop_orders, t.order_attrs, t.web_buyers, t.invoices, classified), t.stock_lots)
+        billable_lines(t.shop_orders, t.order_attrs, t.web_buyers, t.invoices, classified), t.stock_lots,
+        stock.billing_pools(t.stock_lots, t.catalog))
     found, new_firms, new_contacts = pending_parties(t.shop_orders, t.order_attrs, t.firms, t.contacts,
                                                      t.invoices)
     outcomes = materialize(order_outcomes(t.shop_orders, t.order_attrs, t.order_lines, t.line_attrs,
@@ -511,7 +513,8 @@ def bill_orders(t, as_of: dt.datetime) -> dict[str, DataFrame]:
     reserved = drafts.join(covered, ["order_no", "line_no"], "left_semi")
     with_lines = new_inv.join(reserved.groupBy("invoice_no").agg(F.collect_list(line_struct).alias("lines")),
                               "invoice_no", "left")
-    partial = documents.partial_messages(fc, t.order_attrs, t.order_lines, t.line_attrs, with_lines)
+    partial = documents.partial_messages(fc, t.order_attrs, t.order_lines, t.line_attrs, with_lines,
+                                         reserved.select("order_no", "line_no"))
     notices = documents.manager_notifications(fc, audit, new_inv, decisions)
     return {
         "outcomes": outcomes, "invoices": invoices_out, "invoice_lines": drafts, "withheld": held,

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.functions.words import integer_words
+from ordermill.operators import stock
 from ordermill.operators.catalog import matched_lines
 from ordermill.operators.orders import payment_flags, route_orders, valid_orders
 from ordermill.plans import billing, ingest, jobs
@@ -70,3 +71,36 @@ def test_invoice_lines_of_online_orders_carry_receipt_names(spark, medium):
     assert paid and all(r.name in receipts[r.order_no, r.line_no] for r in paid)
     assert any(r.name not in receipts[r.order_no, r.line_no] for r in lines if r.order_no not in online)
     assert core["headers"].where("draft <> (outcome <> 1)").isEmpty()
+
+
+def test_billing_reserves_all_it_counts_as_available(spark):
+    """Made-up goods: 3 pieces in warehouse 2, 2 in warehouse 14, 4 to assemble, 9 where billing may not take them."""
+    lots = spark.createDataFrame([(1, 7, 2, 0, "", 3, 0), (2, 7, 14, 0, "", 5, 3), (3, 7, 49, 0, "", 9, 0), (4, 8, 14, 0, "", 1, 0)],
+                                 "lot_id long, product_id long, warehouse int, quality int, note string, on_hand int, reserved int")
+    lots = lots.selectExpr("*", "cast(null as timestamp_ntz) as expected_at", "false as cancelled").withColumns(
+        {c: F.col(c).cast("decimal(18,3)") for c in ("on_hand", "reserved")})
+    goods = spark.createDataFrame([("a", 7, 4), ("b", 8, None)], "sku string, product_id long, buildable int").withColumn(
+        "buildable", F.col("buildable").cast("decimal(18,3)"))
+    lines = spark.createDataFrame([(1, 1, 7, 4, 796), (2, 1, 7, 5, 796), (3, 1, 7, 1, 796), (3, 2, 8, 1, 796)],
+                                  "order_no long, line_no int, product_id long, quantity int, cat_unit int").withColumn(
+        "quantity", F.col("quantity").cast("decimal(18,3)"))
+    out = stock.allocate_matched(lines, lots, stock.billing_pools(lots, goods))
+    got = {(r.order_no, r.line_no): ([(h.warehouse, h.note, h.lot_id, int(h.quantity)) for h in r.holds], int(r.short)) for r in out.collect()}
+    assert got == {(1, 1): ([(2, "", None, 3), (14, "", 2, 1)], 0), (2, 1): ([(14, "", 2, 1), (None, "assembly", None, 4)], 0),
+                   (3, 1): ([], 1), (3, 2): ([(14, "", 4, 1)], 0)}
+    held = stock.reservation_rows_of(out, dt.datetime(2017, 1, 1))
+    assert {r.product_id: r.buildable for r in stock.less_assembled(goods, held).collect()} == {7: 0, 8: None}
+    left = {r.lot_id: int(r.on_hand - r.reserved) for r in stock.less_holds(lots, held).collect()}
+    assert left == {1: 0, 2: 0, 3: 9, 4: 0}
+
+
+def test_lines_reserved_alone_do_not_fail_and_notices_list_them_once(spark, small):
+    t = Tables(spark, small)
+    out = billing.bill_orders(t, dt.datetime(2017, 7, 1))
+    codes = {r.outcome for r in out["outcomes"].select("outcome").distinct().collect()}
+    assert billing.CODE_COMPLETE in codes
+    sizes = {r.order_no: r["count"] for r in t.order_lines.groupBy("order_no").count().collect()}
+    notices = out["partial_messages"].where("coalesce(reserved, '') <> ''").collect()
+    assert notices
+    for r in notices:
+        assert len(r.reserved.split("\n")) + len([x for x in (r.pending or "").split("\n") if x]) == sizes[r.order_no]
