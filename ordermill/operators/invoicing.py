@@ -181,7 +181,7 @@ def quantities_in_words(lines: DataFrame) -> DataFrame:
     for code, (_, g) in UNIT_WORDS.items():
         gender = F.when(unit == code, F.lit(g)).otherwise(gender)
     known = unit.isin(list(UNIT_WORDS))
-    words = F.when(known, quantity_in_words(F.col("quantity"), tuple(forms), gender))
+    words = F.when(known & F.col("quantity").isNotNull(), quantity_in_words(F.col("quantity"), tuple(forms), gender))
     return lines.select("order_no", "line_no", "unit_code", "quantity", words.alias("words"))
 
 

@@ -439,6 +439,10 @@ def sync_retail_contacts(buyers: DataFrame, orders: DataFrame, attrs: DataFrame,
     buyer link gets ``set_buyer``.  Unmatched by email, a contact linked to
     the buyer id gets ``update_email`` (or ``update_name`` when the email
     already agrees); otherwise a new contact is ``insert``-ed.
+
+    Buyers with one email share one contact.  The buyer it is linked to, else the
+    smallest with a contact of their own, else the smallest, decides what happens to it;
+    the others get ``same_contact``, with no number while the contact is new.
     """
     pb = personal_buyers(orders, attrs, buyers).where(F.col("login").contains("@"))
     pb = pb.select("buyer_id", F.trim("login").alias("login"), F.trim("name").alias("name"),
@@ -457,8 +461,12 @@ def sync_retail_contacts(buyers: DataFrame, orders: DataFrame, attrs: DataFrame,
               .when(F.col("_ic").isNotNull(),
                     F.when(F.col("_ie").eqNullSafe(F.col("_mail")), "update_name").otherwise("update_email"))
               .otherwise("insert"))
-    return j.select("buyer_id", F.coalesce("_mc", "_ic").alias("contact_id"), "login", "name",
-                    action.alias("action"))
+    same_mail = Window.partitionBy("_mail").orderBy(
+        F.coalesce(F.col("_mb") == F.col("buyer_id"), F.lit(False)).desc(), F.col("_ic").isNull(), "buyer_id")
+    return (j.withColumn("_place", F.row_number().over(same_mail))
+            .withColumn("contact_id", F.first(F.coalesce("_mc", "_ic")).over(same_mail))
+            .select("buyer_id", "contact_id", "login", "name",
+                    F.when(F.col("_place") == 1, action).otherwise("same_contact").alias("action")))
 
 
 def maintain_contact_bridge(firms: DataFrame, contacts: DataFrame, buyers: DataFrame) -> DataFrame:
