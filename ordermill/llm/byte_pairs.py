@@ -6,6 +6,7 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
 from heapq import heappop, heappush
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"""'(?:[stmd]|re|ve|ll)| ?(?:[^\W\d_]+|\d+|(?:[^\s\w]|_)+)|\s+(?!\S)|\s+""")
 #: Words whose ids a worker remembers, and characters of text that are encoded together.
 REMEMBERED, SPAN = 800_000, 1 << 21
+#: Places of a pair from which on they are joined at once.
+MANY = 32
 
 
 def byte_letters() -> dict[str, int]:
@@ -69,27 +72,48 @@ class Merges:
         paired = paired[np.argsort(first[paired], kind="stable")]
         active, cuts = np.unique(first[paired], return_index=True)
         places = dict(zip(active.tolist(), (x.tolist() for x in np.split(paired, cuts[1:]))))
-        active, ids, size, rank_of = active.tolist(), self.byte_ids[letters].tolist(), self.size, self.rank.get
-        before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
+        active, size, rank_of = active.tolist(), self.size, self.rank.get
+        # arrays that single places and whole lists both read and write
+        ids, before, after = (array("q", x.tobytes()) for x in (
+            self.byte_ids[letters], np.arange(-1, len(letters) - 1), np.arange(1, len(letters) + 1)))
+        all_ids, all_before, all_after = (np.frombuffer(x, np.int64) for x in (ids, before, after))
+
+        def add(pairs: Iterable[tuple[int | None, int]]) -> None:
+            for rank, at in pairs:
+                if rank in places:
+                    places[rank].append(at)
+                elif rank is not None:
+                    places[rank] = [at]
+                    heappush(active, rank)
 
         while active:
             rank = heappop(active)
             left, right, new = self.rules[rank]
-            for at in sorted(places.pop(rank)):
+            spots = places.pop(rank)
+            if len(spots) >= MANY and left != right:  # such pairs never overlap
+                at = np.unique(spots)
+                at = at[(all_ids[at] == left) & (all_ids[all_after[at]] == right)]
+                gone = all_after[at]
+                ahead = all_after[gone]
+                all_ids[at], all_ids[gone] = new, -2
+                all_after[at], all_before[ahead] = ahead, at
+                behind = all_before[at]
+                for near, pair, place in ((all_ids[behind], all_ids[behind] * size + new, behind), (all_ids[ahead], new * size + all_ids[ahead], at)):
+                    add(zip(map(rank_of, pair[near >= 0].tolist()), place[near >= 0].tolist()))
+                continue
+            for at in sorted(spots):
                 gone = after[at]
                 if ids[at] != left or ids[gone] != right:
                     continue  # an earlier merge took one of them
                 ids[at], ids[gone] = new, -2
                 behind, ahead = before[at], after[gone]
                 after[at], before[ahead] = ahead, at
-                for place, a, b in ((behind, ids[behind], new), (at, new, ids[ahead])):
-                    if a >= 0 and b >= 0 and (rank := rank_of(a * size + b)) is not None:
-                        if rank in places:
-                            places[rank].append(place)
-                        else:
-                            places[rank] = [place]
-                            heappush(active, rank)
-        left = np.array(ids, np.int32)
+                a, b = ids[behind], ids[ahead]
+                if a >= 0 and (rank := rank_of(a * size + new)) is not None:
+                    add(((rank, behind),))
+                if b >= 0 and (rank := rank_of(new * size + b)) is not None:
+                    add(((rank, at),))
+        left = all_ids.astype(np.int32)
         left = left[left != -2]
         cuts = (4 * np.flatnonzero(left == -1)).tolist()
         raw = left.tobytes()
