@@ -178,7 +178,8 @@ def collapse_runs(docs: DataFrame, text: str = "text", least: int = 12) -> DataF
     found = stage(periodic_runs(docs, text, least).withColumnsRenamed({"runs": "_found", "text_md5": "_md5"}))
     body = F.col(text)
     words = F.trim(F.regexp_replace(F.coalesce(body, F.lit("")), SPACE, " "))
-    return (docs.drop("runs", "collapsed").join(found, F.md5(body) == found["_md5"], "left")
+    # a merge join at every size: a broadcast would work for small tables only, and copies of one text are split by its skew handling
+    return (docs.drop("runs", "collapsed").join(found.hint("merge"), F.md5(body) == found["_md5"], "left")
             .withColumn("runs", F.coalesce(found["_found"], F.array().cast(found.schema["_found"].dataType)))
             .withColumn("collapsed", F.coalesce(_first_periods(F.when(found["_found"].isNotNull(), body), found["_found"]), words))
             .drop(found["_md5"], found["_found"]))
