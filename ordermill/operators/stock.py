@@ -307,29 +307,85 @@ def reserve_lines(orders: DataFrame, lines: DataFrame, line_attrs: DataFrame,
     return reserve_matched(pending_lines(orders, lines, line_attrs, catalog), lots)
 
 
+# What a reservation says about the goods it holds; only holds on expected supply have a date.
+HOLD_COLUMNS = {"warehouse": "int", "note": "string", "lot_id": "bigint", "quantity": QTY, "expected_at": "timestamp_ntz"}
+
+
+def _no_holds() -> F.Column:
+    return F.array().cast("array<struct<" + ",".join(f"{c}:{t}" for c, t in HOLD_COLUMNS.items()) + ">>").alias("holds")
+
+
+def _full_holds(*known: str) -> F.Column:
+    """The ``holds`` of an allocation with all of :data:`HOLD_COLUMNS`, NULL where not ``known``."""
+    return F.transform("holds", lambda h: F.struct(*[(h[c] if c in known else F.lit(None)).cast(t).alias(c)
+                                                     for c, t in HOLD_COLUMNS.items()])).alias("holds")
+
+
+def _allocate(pl: DataFrame, lots: DataFrame, pools: DataFrame) -> DataFrame:
+    """:func:`allocate_matched` over stored lines, as a plan that is not stored yet."""
+    matched = F.col("product_id").isNotNull()
+    metre = F.coalesce(F.col("cat_unit") == rules.METRE_UNIT, F.lit(False))
+    lengths = allocate_length_demand(pl.where(matched & metre), lots).select(
+        "order_no", "line_no", "product_id", F.lit("length").alias("method"), _full_holds("lot_id", "quantity"), "short")
+    pieces = allocate_demand(pl.where(matched & ~metre), pools).select(
+        "order_no", "line_no", "product_id", F.lit("piece").alias("method"),
+        _full_holds("warehouse", "note", "lot_id", "quantity"), "short")
+    none = pl.where(~matched).select("order_no", "line_no", "product_id", F.lit("none").alias("method"),
+                                     _no_holds(), F.lit(0).cast(QTY).alias("short"))
+    return lengths.unionByName(pieces).unionByName(none)
+
+
 def allocate_matched(pending: DataFrame, lots: DataFrame, pools: DataFrame | None = None) -> DataFrame:
     """Allocate matched pending lines (order_no, line_no, product_id, quantity, cat_unit):
     metre products from coils, others from ``pools``, by default those of warehouses 2 and 5.
 
-    One row per line with ``method`` (length, piece or none), ``holds`` as
-    array of struct(warehouse, note, lot_id, quantity) and ``short``.  The
-    result is materialized, since reports and reservation rows both read it.
+    One row per line with ``method`` (length, piece or none), ``holds`` (array of
+    struct of :data:`HOLD_COLUMNS`) and ``short``.  The result is materialized, since
+    reports and reservation rows both read it.
     """
     pl = materialize(pending.select("order_no", "line_no", "product_id", "quantity", "cat_unit"))
-    matched = F.col("product_id").isNotNull()
-    metre = F.coalesce(F.col("cat_unit") == rules.METRE_UNIT, F.lit(False))
-    hold = "array<struct<warehouse:int,note:string,lot_id:bigint,quantity:decimal(18,3)>>"
-    lengths = allocate_length_demand(pl.where(matched & metre), lots).select(
-        "order_no", "line_no", "product_id", F.lit("length").alias("method"),
-        F.transform("holds", lambda h: F.struct(F.lit(None).cast("int").alias("warehouse"),
-                                                F.lit(None).cast("string").alias("note"),
-                                                h["lot_id"].alias("lot_id"), h["quantity"].alias("quantity")))
-        .alias("holds"), "short")
-    pieces = allocate_demand(pl.where(matched & ~metre), piece_pools(lots) if pools is None else pools).select(
-        "order_no", "line_no", "product_id", F.lit("piece").alias("method"), "holds", "short")
-    none = pl.where(~matched).select("order_no", "line_no", "product_id", F.lit("none").alias("method"),
-                                     F.array().cast(hold).alias("holds"), F.lit(0).cast(QTY).alias("short"))
-    return materialize(lengths.unionByName(pieces).unionByName(none))
+    return materialize(_allocate(pl, lots, piece_pools(lots) if pools is None else pools))
+
+
+def allocate_scheduled(pending: DataFrame, lots: DataFrame, pools: DataFrame) -> DataFrame:
+    """Allocate lines as :func:`allocate_matched` does, those with a ``schedule`` part by part.
+
+    Plain lines and schedule parts are served in one order (order, line, part) from two
+    ledgers: parts from stock compete with plain lines for coils and ``pools``, dated and
+    undated parts take expected supply.  Parts of any other kind cannot be reserved and are
+    wholly short.  One row per line; ``method`` is ``schedule`` for scheduled lines.
+    """
+    plain = F.col("schedule").isNull()
+    lines = (pending.select("order_no", "line_no", "product_id", "quantity", "cat_unit", "schedule")
+             .withColumn("_copy", F.monotonically_increasing_id()))
+    # A plain line is one part, wanted from stock.
+    served = Window.partitionBy("order_no").orderBy("line_no", "product_id", "quantity", "_copy", "part_no")
+    parts = explode_parts(lines.withColumn("_text", F.coalesce("schedule", F.lit(""))), "_text")
+    parts = materialize(parts.select(
+        "order_no", "line_no", "_copy", "product_id", "cat_unit", "due_date", plain.alias("plain"),
+        F.when(plain, F.lit("stock")).otherwise(F.col("kind")).alias("kind"),
+        F.when(plain, F.col("quantity")).otherwise(F.greatest("qty", F.lit(0))).cast(QTY).alias("quantity"),
+        F.row_number().over(served).alias("seq")))
+    from_stock = _allocate(parts.where("kind = 'stock'").select(
+        "order_no", F.col("seq").alias("line_no"), "product_id", "quantity", "cat_unit"), lots, pools)
+    awaited = allocate_incoming_demand(parts.where("kind in ('incoming', 'dated')").select(
+        "order_no", "seq", "product_id", "due_date", "quantity", F.struct("order_no", "seq").alias("demand_key")),
+        incoming_supply(lots))
+    other = parts.where("kind not in ('stock', 'incoming', 'dated')")
+    # A residual of -1 says that no supply matches the part at all.
+    missing = F.when(F.col("residual") < 0, F.col("quantity")).otherwise(F.col("residual"))
+    method = F.lit("schedule").alias("method")
+    found = (from_stock.select("order_no", F.col("line_no").alias("seq"), "method", "holds", "short")
+             .unionByName(awaited.select("order_no", "seq", method, _full_holds("lot_id", "quantity", "expected_at"),
+                                         missing.cast(QTY).alias("short")))
+             .unionByName(other.select("order_no", "seq", method, _no_holds(), F.col("quantity").alias("short"))))
+    by_part = F.array_sort(F.collect_list(F.struct("seq", "holds")))
+    return materialize(
+        parts.select("order_no", "seq", "line_no", "_copy", "product_id", "plain").join(found, ["order_no", "seq"])
+        .groupBy("order_no", "line_no", "_copy", "product_id")
+        .agg(F.max(F.when(F.col("plain"), F.col("method")).otherwise(F.lit("schedule"))).alias("method"),
+             F.flatten(F.transform(by_part, lambda p: p["holds"])).alias("holds"), F.sum("short").cast(QTY).alias("short"))
+        .drop("_copy"))
 
 
 def reserve_matched(pending: DataFrame, lots: DataFrame) -> DataFrame:
@@ -338,12 +394,13 @@ def reserve_matched(pending: DataFrame, lots: DataFrame) -> DataFrame:
 
 
 def reservation_rows_of(allocated: DataFrame, as_of) -> DataFrame:
-    """Reservation rows from allocated lines: one per hold, expiring after the hold period."""
+    """Reservation rows from allocated lines: one per hold, expiring after the hold period,
+    which starts on arrival for goods that are still expected."""
     created = F.lit(as_of).cast("timestamp_ntz")
     return (allocated.select("order_no", "line_no", "product_id", F.explode("holds").alias("h"))
-            .select("order_no", "line_no", "product_id", "h.warehouse", "h.note", "h.lot_id", "h.quantity")
+            .select("order_no", "line_no", "product_id", *[f"h.{c}" for c in HOLD_COLUMNS])
             .withColumn("created_at", created)
-            .withColumn("expires_at", created + F.expr(f"INTERVAL {rules.HOLD_DAYS} DAYS")))
+            .withColumn("expires_at", F.greatest(created, "expected_at") + F.expr(f"INTERVAL {rules.HOLD_DAYS} DAYS")))
 
 
 def reservation_rows(orders: DataFrame, lines: DataFrame, line_attrs: DataFrame,

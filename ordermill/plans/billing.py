@@ -12,7 +12,8 @@ The chain, all over whole tables:
 
 Orders in one run are classified against the same opening stock and then
 allocated in (order_no, line_no) order, so a line that loses stock to an
-earlier order is caught as a failed reservation (code 7).  Per-order folds
+earlier order is caught as a failed reservation (code 7).  A scheduled line
+is reserved part by part, from stock and from expected supply.  Per-order folds
 are ``aggregate`` over the order's own sorted events: the work per order is
 bounded by its number of lines, and orders are spread by order number.
 """
@@ -164,8 +165,8 @@ def order_outcomes(orders: DataFrame, attrs: DataFrame, lines: DataFrame, line_a
     if classified is None:
         classified = materialize(classify_lines(orders, lines, line_attrs, catalog, lots))
     if allocated is None:
-        allocated = stock.allocate_matched(billable_lines(orders, attrs, buyers, invoices, classified), lots,
-                                           stock.billing_pools(lots, catalog))
+        allocated = stock.allocate_scheduled(billable_lines(orders, attrs, buyers, invoices, classified), lots,
+                                             stock.billing_pools(lots, catalog))
     fp = first_pass(classified)
     totals = reconcile_order_totals(orders, lines).select("order_no", "equal")
     if party is None:
@@ -203,15 +204,15 @@ def second_pass_events(classified: DataFrame, allocated: DataFrame) -> DataFrame
 
     A short line delivered in several schedule parts is a split delivery
     (10, raise); a schedule whose total differs from the line quantity sets
-    13; a line in stock at classification that the allocation leaves short
-    sets 7.
+    13; a line in stock at classification, or a scheduled line, that the
+    allocation leaves short sets 7.
     """
     res = allocated.select("order_no", "line_no", F.col("short").alias("_short"))
     c = classified.join(res, ["order_no", "line_no"], "left")
-    in_stock = F.col("code").isin(CODE_COMPLETE, CODE_SLOW) & F.col("schedule").isNull()
+    reservable = F.col("code").isin(CODE_COMPLETE, CODE_SLOW)
     split = F.col("schedule").isNotNull() & (schedule_part_count(F.col("schedule")) > 1)
     mismatch = F.col("schedule").isNotNull() & (schedule_total(F.col("schedule")) != F.col("quantity"))
-    failed = in_stock & (F.coalesce("_short", F.lit(0)) > 0)
+    failed = reservable & (F.coalesce("_short", F.lit(0)) > 0)
     ev = F.filter(F.array(
         F.when(split, F.struct(F.col("line_no"), F.lit(1).alias("step"), F.lit(CODE_SPLIT).alias("code"),
                                F.lit(False).alias("overwrite"))),
@@ -455,7 +456,7 @@ def billing_core(t, as_of: dt.datetime) -> dict[str, DataFrame]:
     parties (with new firms and contacts), outcomes and invoice headers."""
     classified = materialize(classify_lines(t.shop_orders, t.order_lines, t.line_attrs, t.catalog,
                                             t.stock_lots))
-    allocated = stock.allocate_matched(
+    allocated = stock.allocate_scheduled(
         billable_lines(t.shop_orders, t.order_attrs, t.web_buyers, t.invoices, classified), t.stock_lots,
         stock.billing_pools(t.stock_lots, t.catalog))
     found, new_firms, new_contacts = pending_parties(t.shop_orders, t.order_attrs, t.firms, t.contacts,

@@ -94,6 +94,48 @@ def test_billing_reserves_all_it_counts_as_available(spark):
     assert left == {1: 0, 2: 0, 3: 9, 4: 0}
 
 
+def test_scheduled_lines_draw_on_stock_and_on_expected_supply(spark):
+    """Made-up goods: 5 pieces in stock, 4 expected in July and 6 in August, and a cable with one coil."""
+    july, august = dt.datetime(2017, 7, 10), dt.datetime(2017, 8, 1)
+    lots = spark.createDataFrame(
+        [(1, 7, 2, 5, None, False), (2, 7, 2, 4, july, False), (3, 7, 2, 6, august, False), (4, 7, 2, 9, july, True), (5, 8, 5, 50, None, False)],
+        "lot_id long, product_id long, warehouse int, on_hand int, expected_at timestamp_ntz, cancelled boolean").selectExpr(
+        "*", "0 as quality", "'' as note", "cast(0 as decimal(18,3)) as reserved").withColumn("on_hand", F.col("on_hand").cast("decimal(18,3)"))
+    goods = spark.createDataFrame([("a", 7)], "sku string, product_id long").selectExpr("*", "cast(null as decimal(18,3)) as buildable")
+    lines = spark.createDataFrame(
+        [(1, 1, 7, 2, 796, None), (2, 1, 7, 7, 796, "со склада: 2; к 2017-08-01: 5"), (3, 1, 7, 3, 796, None),
+         (4, 1, 7, 6, 796, "ожидается: 6;"), (4, 2, 7, 3, 796, "2-3 недель: 3"), (4, 3, None, 1, 796, None),
+         (5, 1, 8, 60, 6, "со склада: 40; к 2017-09-09: 20"), (6, 1, 8, 20, 6, None)],
+        "order_no long, line_no int, product_id long, quantity int, cat_unit int, schedule string").withColumn(
+        "quantity", F.col("quantity").cast("decimal(18,3)"))
+    out = stock.allocate_scheduled(lines, lots, stock.billing_pools(lots, goods))
+    got = {(r.order_no, r.line_no): (r.method, [(h.lot_id, int(h.quantity), h.expected_at) for h in r.holds], int(r.short))
+           for r in out.collect()}
+    assert got == {
+        (1, 1): ("piece", [(None, 2, None)], 0),
+        (2, 1): ("schedule", [(None, 2, None), (3, 5, august)], 0),
+        (3, 1): ("piece", [(None, 1, None)], 2),
+        (4, 1): ("schedule", [(2, 4, july), (3, 1, august)], 1),
+        (4, 2): ("schedule", [], 3),
+        (4, 3): ("none", [], 0),
+        (5, 1): ("schedule", [(5, 40, None)], 20),
+        (6, 1): ("length", [], 20)}
+    held = stock.reservation_rows_of(out, dt.datetime(2017, 7, 1))
+    left = {r.lot_id: int(r.on_hand - r.reserved) for r in stock.less_holds(lots, held).collect()}
+    assert left == {1: 0, 2: 0, 3: 0, 4: 9, 5: 10}
+    ends = {r.lot_id: r.expires_at for r in held.where("order_no in (1, 4)").collect()}
+    assert ends[None] == dt.datetime(2017, 7, 11) and ends[2] == dt.datetime(2017, 7, 20)
+
+
+def test_a_failed_schedule_fails_the_reservation(spark):
+    """Made-up lines: one schedule is held whole, one is short, one does not add up."""
+    lines = spark.createDataFrame([(1, "со склада: 1; ожидается: 2"), (2, "ожидается: 3"), (3, "ожидается: 2")], "order_no long, schedule string") \
+        .selectExpr("*", "1 as line_no", "1 as code", "cast(3 as decimal(18,3)) as quantity")
+    short = spark.createDataFrame([(1, 1, 0), (2, 1, 1), (3, 1, 0)], "order_no long, line_no int, short int")
+    got = {r.order_no: [e.code for e in r._second] for r in billing.second_pass_events(lines, short).collect()}
+    assert got == {1: [billing.CODE_SPLIT], 2: [billing.CODE_RESERVE_FAILED], 3: [billing.CODE_SCHEDULE]}
+
+
 def test_lines_reserved_alone_do_not_fail_and_notices_list_them_once(spark, small):
     t = Tables(spark, small)
     out = billing.bill_orders(t, dt.datetime(2017, 7, 1))
