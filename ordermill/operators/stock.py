@@ -8,6 +8,7 @@ are pooled or ranked per product before they meet the demand.
 
 from __future__ import annotations
 
+import functools
 from decimal import Decimal
 
 import pandas as pd
@@ -26,6 +27,8 @@ QTY = "decimal(18,3)"
 # Order numbers per allocation bucket: a hot product's demand is windowed in
 # slices of this many order numbers, each in its own task.
 ORDERS_PER_BUCKET = 100_000
+# Cable lines of one product that one task cuts before the rest are looked at again.
+LINES_PER_WALK = 500_000
 
 
 def _free() -> F.Column:
@@ -231,8 +234,9 @@ def _cut_lengths(batches, min_cut: Decimal):
 
     Only the coils of the current product are held in memory, as a list
     sorted by (free, lot_id); the largest coil and the smallest coil that
-    covers a remainder are found by bisection.  Demand rows stream through,
-    so a product with very many lines never has to fit in memory at once.
+    covers a remainder are found by bisection.  Demand rows stream through.
+    After each product comes a row without ``short`` whose holds are what is
+    left of its coils.
     """
     from bisect import bisect_left, insort
 
@@ -244,10 +248,16 @@ def _cut_lengths(batches, min_cut: Decimal):
         insort(coils, (free - amount, lot))
         return lot
 
+    def left() -> tuple:
+        return 0, 0, product, [{"lot_id": lot, "quantity": free} for free, lot in coils], None
+
+    columns = _LENGTH_OUT.fieldNames()
     for pdf in batches:
         out = []
         for r in pdf.itertuples(index=False):
             if r.product_id != product:
+                if product is not None:
+                    out.append(left())
                 product, coils = r.product_id, []
             if r.kind == 0:
                 insort(coils, (Decimal(r.qty), int(r.lot_id)))
@@ -267,26 +277,63 @@ def _cut_lengths(batches, min_cut: Decimal):
                     need = Decimal(0)
             out.append((r.order_no, r.line_no, r.product_id,
                         [{"lot_id": lot, "quantity": q} for lot, q in holds], need))
-        yield pd.DataFrame(out, columns=["order_no", "line_no", "product_id", "holds", "short"])
+        yield pd.DataFrame(out, columns=columns)
+    if product is not None:
+        yield pd.DataFrame([left()], columns=columns)
 
 
-def allocate_length_demand(demand: DataFrame, lots: DataFrame) -> DataFrame:
+def allocate_length_demand(demand: DataFrame, lots: DataFrame, lines_per_walk: int = LINES_PER_WALK,
+                           orders_per_bucket: int = ORDERS_PER_BUCKET) -> DataFrame:
     """Cut metre-measured ``demand`` (order_no, line_no, product_id, quantity) from coils.
 
     While 100 m or more is needed, the largest coil with at least 100 m free
     gives what it can; the remainder must come wholly from one coil, the
     smallest that covers it, or it is short.  Each cut depends on what earlier
     cuts left, so the walk is sequential within a product and parallel across
-    products: rows are hash-partitioned by product and sorted, and
-    ``mapInPandas`` streams through them.
+    products.
+
+    A product with very many lines is walked in blocks of order numbers, each a
+    task of its own that hands its remaining coils on as a table.  Coils only get shorter, so
+    before each block a join takes out all lines that no remaining coil can serve: the number
+    of blocks follows the cable in stock and not the number of lines.
     """
-    coils = (good_lots(lots).join(demand.select("product_id").distinct(), "product_id", "left_semi")
-             .select("product_id", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("order_no"),
-                     F.lit(None).cast("int").alias("line_no"), "lot_id",
-                     F.col("free").cast(QTY).alias("qty")))
-    dem = demand.select("product_id", F.lit(1).alias("kind"), "order_no", "line_no",
-                        F.lit(None).cast("bigint").alias("lot_id"), F.col("quantity").cast(QTY).alias("qty"))
-    rows = (materialize(coils.unionByName(dem)).repartition("product_id")
+    min_cut = F.lit(rules.MIN_CUT)
+    need = F.greatest(F.coalesce("quantity", F.lit(0)), F.lit(0)).cast(QTY)
+    waiting = materialize(demand.select("order_no", "line_no", "product_id", F.col("quantity").cast(QTY).alias("quantity"),
+                                        F.coalesce(F.floor(F.col("order_no") / orders_per_bucket), F.lit(-1)).alias("_bucket")))
+    coils = materialize(good_lots(lots).join(waiting.select("product_id").distinct(), "product_id", "left_semi")
+                        .select("product_id", "lot_id", F.col("free").cast(QTY).alias("quantity")))
+    earlier = Window.partitionBy("product_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    served = []
+    while True:
+        longest = coils.groupBy("product_id").agg(F.max("quantity").alias("_longest"))
+        judged = waiting.join(longest, "product_id", "left").withColumn(
+            "_hopeless", F.coalesce("_longest", F.lit(0)) < F.least(need, min_cut))
+        served.append(judged.where("_hopeless").select(
+            "order_no", "line_no", "product_id", F.array().cast(_LENGTH_OUT["holds"].dataType).alias("holds"), need.alias("short")))
+        hopeful = judged.where("not _hopeless").drop("_longest", "_hopeless")
+        now = (hopeful.groupBy("product_id", "_bucket").agg(F.count(F.lit(1)).alias("_lines"))
+               .select("product_id", "_bucket", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) < lines_per_walk).alias("_now")))
+        hopeful = hopeful.join(now, ["product_id", "_bucket"])
+        walked = _walk_coils(hopeful.where("_now"), coils)
+        later = hopeful.where("not _now").drop("_now")
+        if later.isEmpty():
+            served.append(walked.where("short is not null"))
+            return functools.reduce(DataFrame.unionByName, served)
+        walked, waiting = materialize(walked), materialize(later)
+        served.append(walked.where("short is not null"))
+        coils = walked.where("short is null").select("product_id", F.inline("holds"))
+
+
+def _walk_coils(demand: DataFrame, coils: DataFrame) -> DataFrame:
+    """Cut ``demand`` from ``coils`` (product_id, lot_id, quantity), one product after another in each task."""
+    supply = coils.select("product_id", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("order_no"),
+                          F.lit(None).cast("int").alias("line_no"), "lot_id", F.col("quantity").alias("qty"))
+    lines = demand.select("product_id", F.lit(1).alias("kind"), "order_no", "line_no",
+                          F.lit(None).cast("bigint").alias("lot_id"), F.col("quantity").alias("qty"))
+    # Spread by a hash of the product, since Spark leaves out a repartition by a column that its
+    # inputs are already joined on, and adaptive execution may then spread them differently.
+    rows = (supply.unionByName(lines).repartition(F.hash("product_id"))
             .sortWithinPartitions("product_id", "kind", "order_no", "line_no", "qty", "lot_id"))
     min_cut = Decimal(rules.MIN_CUT)
     return rows.mapInPandas(lambda it: _cut_lengths(it, min_cut), _LENGTH_OUT)

@@ -93,6 +93,38 @@ def test_length_cutting(spark):
     assert got[(2, 1)] == ([], D(60))
 
 
+def test_long_cable_products_are_cut_in_blocks(spark):
+    """Made-up demand, nearly all for one product: blocks cut as one walk over all lines does."""
+    rng = random.Random(5)
+    coils = {1: {1: 400, 2: 250, 3: 90, 4: 30}, 2: {5: 120}, 3: {}}
+    demand = [(o, l, 1 if o % 9 else rng.choice([2, 3]), rng.choice([0, 3, 8, 20, 45, 130, 260]))
+              for o in range(1, 91) for l in range(2)]
+    want, stock_left = {}, {p: dict(c) for p, c in coils.items()}
+    for o, l, p, need in demand:
+        left, holds = stock_left[p], []
+        while need >= 100 and left and max(left.values()) >= 100:
+            lot = min(left, key=lambda c: (-left[c], c))
+            holds.append((lot, min(left[lot], need)))
+            left[lot] -= holds[-1][1]
+            need -= holds[-1][1]
+        fits = [c for c in left if left[c] >= need > 0]
+        if fits:
+            lot = min(fits, key=lambda c: (left[c], c))
+            holds.append((lot, need))
+            left[lot] -= need
+            need = 0
+        want[o, l] = (holds, need)
+    lots = spark.createDataFrame([(c, p, D(f)) for p, cs in coils.items() for c, f in cs.items()],
+                                 "lot_id long, product_id long, on_hand decimal(18,3)").selectExpr(
+        "*", "2 as warehouse", "0 as quality", "cast(0 as decimal(18,3)) as reserved", "cast(null as timestamp_ntz) as expected_at")
+    lines = spark.createDataFrame([(o, l, p, D(q)) for o, l, p, q in demand],
+                                  "order_no long, line_no int, product_id long, quantity decimal(18,3)")
+    for sizes in ({}, {"lines_per_walk": 12, "orders_per_bucket": 4}):
+        out = stock.allocate_length_demand(lines, lots, **sizes).collect()
+        assert len(out) == len(demand)
+        assert {(r.order_no, r.line_no): ([(h.lot_id, int(h.quantity)) for h in r.holds], int(r.short)) for r in out} == want
+
+
 def test_incoming_dated_and_undated(spark):
     import datetime as dt
     # Supply 5 on 10 Jan and 10 on 20 Jan; demand 8 undated, or demand dated 15 Jan.
