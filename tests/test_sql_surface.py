@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
+from ordermill.functions.schedules import schedule_total
+from ordermill.functions.words import amount_in_words
 from ordermill.plans.sql import register_sql
 from ordermill.sources.tables import Tables
 
@@ -25,3 +29,27 @@ def test_a_folder_may_lack_a_table(spark, small, tmp_path):
             os.symlink(os.path.join(small, p), tmp_path / p)
     names = register_sql(spark, str(tmp_path))
     assert "staff" not in names and "invoices" in names
+
+
+def test_sql_functions_agree_with_the_columns_they_stand_for(spark, small):
+    register_sql(spark, small)
+    amounts = ["0", "1.01", "2.5", "11.11", "21", "112.3", "1021.02", "2000000", "5012003004.99", "-14.126", "700000000000000"]
+    rows = spark.createDataFrame([(a,) for a in amounts + [None]], "a string").selectExpr("cast(a as decimal(19,4)) as a")
+    for r in rows.select("a", F.expr("amount_in_words(a)").alias("got"), amount_in_words(F.col("a")).alias("want")).collect():
+        assert r.got == r.want, r.a
+    assert spark.sql("SELECT amount_in_words(1021.02)").first()[0] == "одна тысяча двадцать один рубль 02 копейки"
+    texts = ["со склада: 2; к 2017-08-01: 5,5;", "со склада: x;через 5: 7", "ожидается: 3; через 2; через 3: 4", "", " ; ", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = rows.select(F.expr("schedule_total(t)").alias("got"), schedule_total(F.col("t")).alias("want")).collect()
+    assert [r.got for r in got] == [r.want for r in got]
+    assert float(got[0].got) == 7.5 and got[1].got == 0 and got[2].got == 3
+
+
+def test_missing_order_numbers_is_a_table_function(spark, small):
+    register_sql(spark, small)
+    stored = Tables(spark, small).shop_orders.where("order_no % 5 <> 2")
+    stored.createOrReplaceTempView("shop_orders")
+    numbers = {r.order_no for r in stored.select("order_no").collect()}
+    gaps = {n + 1 for n in numbers if n + 1 not in numbers and n < max(numbers)}
+    assert gaps and {r.order_no for r in spark.sql("SELECT * FROM missing_order_numbers(timestamp '2000-01-01')").collect()} == gaps
+    assert spark.sql("SELECT * FROM missing_order_numbers(timestamp '2100-01-01')").isEmpty()
