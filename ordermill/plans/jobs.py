@@ -612,6 +612,11 @@ def bank_slip_documents(spark: SparkSession, root: str) -> DataFrame:
     return documents.bank_slip_documents(t.invoices, t.firms, t.seller_details, t.staff)
 
 
+def bank_slip_pages(spark: SparkSession, root: str) -> DataFrame:
+    """A printable payment slip per invoice, as an SVG page."""
+    return documents.bank_slip_pages(bank_slip_documents(spark, root))
+
+
 def invoice_manager_contacts(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return sellers.invoice_manager_contacts(t.invoices, t.firms, t.shop_orders, t.staff)
