@@ -9,7 +9,7 @@ import pytest
 
 from ordermill.llm.jaccard_join import similar_documents
 from ordermill.llm.language import guess_language, learn_languages
-from ordermill.llm.line_dedup import dedup_lines
+from ordermill.llm.line_dedup import _lines, _marked, dedup_lines, word_ranks
 from ordermill.llm.mixing import mix_sources, mixture_exponent
 from ordermill.llm.secret_scan import find_secrets
 from ordermill.llm.sharding import shard_documents
@@ -94,6 +94,14 @@ def test_lines_of_rows_that_share_an_id_or_have_none(spark):
     assert left == [(0, ""), (0, f"{a} zero\nonly here"), (7, ""), (7, b), (8, "")]
 
 
+def test_word_counts_stay_out_of_the_plan(spark):
+    docs = spark.createDataFrame([(1, "one two two, three"), (2, "two")], "id long, text string")
+    ranks = word_ranks(docs)
+    marked = _marked(_lines(docs), ranks, threshold=0.8, min_words=1)
+    assert len(marked._jdf.queryExecution().toString()) < 50_000
+    assert [r.n for r in marked.orderBy("id").collect()] == [3, 1]
+
+
 def test_mixture_reads_every_document_and_keeps_to_the_limit(spark, docs):
     rows = mix_sources(docs, max_repeats=2.0, block_tokens=500).toPandas()
     assert set(rows.doc_id) == {r[0] for r in made_up_documents()}
