order_details: gather the parts of an order with one shuffle each

Symptom: order_details shuffled every order line twice, by order and item to look up its modification and then by order; attributes were sorted once more than needed.
Evidence: on 0.04 GB of tables it wrote 206 MB of shuffle data, 66 MB of it lines and then 81 MB the same lines again.
Fix: lines, modifications and orders travel side by side, once, by order number and meet in a window; attributes are grouped by order and load instead of being sorted to find the first load.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 464 -> 425 s, shuffle 2.11 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 342 -> 373 MB; at 6 GB of input CPU 1429 -> 1234 s, shuffle 12.82 -> 7.90 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 2.20 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 255 -> 336 MB; with hot keys, at 1 GB of input CPU 422 -> 449 s, shuffle 2.00 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 504 -> 405 MB.

@@ -209,20 +209,28 @@ def order_details(orders: DataFrame, lines: DataFrame, line_attrs: DataFrame,
                   attrs: DataFrame) -> DataFrame:
     """Per stored order: its lines (with SKU-name attribute) and its first-load attributes."""
     from ordermill.operators.catalog import first_line_attr
-    mod = first_line_attr(line_attrs, rules.SKU_NAME_ATTR, "modification")
-    ls = (lines.join(mod, ["order_no", "item_id"], "left").groupBy("order_no")
-          .agg(F.array_sort(F.collect_list(F.struct("line_no", "name", "quantity", "amount",
-                                                    "modification"))).alias("lines")))
-    first_load = Window.partitionBy("order_no")
-    at = (attrs.withColumn("_first", F.min("loaded_at").over(first_load))
-          .where(F.col("loaded_at") == F.col("_first")).groupBy("order_no")
-          .agg(F.array_sort(F.collect_list(F.struct("pos", "name", "value"))).alias("_a"))
+    # A join on (order_no, item_id) would shuffle every line by both keys and then again by order.
+    # Instead lines, modifications and orders travel side by side, once, and meet in a window.
+    mod = first_line_attr(line_attrs, rules.SKU_NAME_ATTR, "modification").dropna()
+    parts = (lines.where(F.col("order_no").isNotNull())
+             .select("order_no", "item_id", "line_no", "name", "quantity", "amount")
+             .unionByName(mod, allowMissingColumns=True)
+             .unionByName(first_copies(orders).select("order_no", F.lit(True).alias("_stored")), allowMissingColumns=True)
+             .repartition("order_no"))
+    same_item = Window.partitionBy("order_no", "item_id")
+    line = F.struct("line_no", "name", "quantity", "amount", F.col("_mod").alias("modification"))
+    o = (parts.withColumn("_mod", F.max("modification").over(same_item))
+         .where(F.col("modification").isNull()).groupBy("order_no")
+         .agg(F.array_sort(F.collect_list(F.when(F.col("_stored").isNull(), line))).alias("lines"),
+              F.max("_stored").alias("_stored")).where("_stored"))
+    # Spread by order_no alone, so that both groupings use this one shuffle.
+    loads = (attrs.where(F.col("loaded_at").isNotNull()).repartition("order_no").groupBy("order_no", "loaded_at")
+             .agg(F.collect_list(F.struct("pos", "name", "value")).alias("_a")))
+    at = (loads.groupBy("order_no").agg(F.array_sort(F.min_by("_a", "loaded_at")).alias("_a"))
           .select("order_no", F.transform("_a", lambda x: F.struct(x["name"].alias("name"),
                                                                     x["value"].alias("value"))).alias("attrs")))
-    o = first_copies(orders).select("order_no")
-    return (o.join(ls, "order_no", "left").join(at, "order_no", "left")
-            .select("order_no", F.coalesce("lines", F.array().cast(ls.schema["lines"].dataType)).alias("lines"),
-                    F.coalesce("attrs", F.array().cast(at.schema["attrs"].dataType)).alias("attrs")))
+    return o.join(at, "order_no", "left").select(
+        "order_no", "lines", F.coalesce("attrs", F.array().cast(at.schema["attrs"].dataType)).alias("attrs"))
 
 
 # --- Invoices -------------------------------------------------------------------------
