line_skus: join attributes only to lines whose name has no SKU

Symptom: line_skus shuffled every order line with its whole name, although a name with a colon settles the SKU by itself.
Evidence: on 0.03 GB of tables it wrote 60 MB of shuffle data, 46 MB of it order lines.
Fix: lines with a colon in their name are finished where they are read; the others are joined without their names. The order lines are read twice for this.
Effect: at 1 GB of input CPU 200 -> 194 s, shuffle 0.62 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.31 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 252 -> 134 MB; at 6 GB of input CPU 577 -> 534 s, shuffle 3.73 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.85 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 211 -> 193 s, shuffle 0.57 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.27 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 252 -> 134 MB.

@@ -75,7 +75,13 @@ def label_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def line_skus(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return cat.line_skus(t.order_lines, t.line_attrs).select("order_no", "line_no", "item_id", "sku")
+    # A name with a colon settles the SKU, so without attributes to join those lines need no shuffle.
+    # Any other name says nothing about it and need not travel with its line.
+    in_name = F.coalesce(F.col("name").contains(":"), F.lit(False))
+    named = cat.line_skus(t.order_lines.where(in_name), t.line_attrs.where(F.lit(False)))
+    plain = cat.line_skus(t.order_lines.where(~in_name).withColumn("name", F.lit("")), t.line_attrs)
+    columns = ["order_no", "line_no", "item_id", "sku"]
+    return named.select(columns).unionByName(plain.select(columns))
 
 
 def match_lines(spark: SparkSession, root: str) -> DataFrame:
